@@ -1,11 +1,16 @@
 """Column expressions on text: tag words, title words and title scripts.
 
 Everything is built from Spark's string and higher-order array functions,
-so words are made inside each task with no Python in the loop.
+so words are made inside each task with no Python in the loop. The one
+exception is Unicode NFC normalization, which Spark has no built-in for; it
+runs as an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +71,15 @@ def all_letters_upper(title: str | Column) -> Column:
     """True when the title has letters and none of them is lower-case."""
     t = _col(title)
     return t.rlike(r"\p{L}") & ~t.rlike(r"\p{Ll}")
+
+
+@F.pandas_udf("string")
+def _nfc(text: pd.Series) -> pd.Series:
+    return text.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
+
+
+def normalized_title(title: str | Column) -> Column:
+    """Title trimmed, lower-cased, white-space runs made one space, in Unicode NFC."""
+    collapsed = F.regexp_replace(_col(title), r"(?U)\s+", " ")
+    trimmed = F.regexp_replace(collapsed, r"^ | $", "")
+    return _nfc(F.lower(trimmed))

@@ -12,6 +12,10 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.functions.parsing import flag_set
+from trendlens.functions.text import all_letters_upper, has_non_latin_letter, normalized_title
+from trendlens.operators.categories import attach_category
+from trendlens.operators.dimension import broadcast_if_bounded
 from trendlens.operators.ordering import exact_medians, with_global_position
 
 ENGAGEMENT_MEASURES = ["views", "likes", "dislikes", "comment_count", "likes_ratio", "dislikes_ratio"]
@@ -194,11 +198,11 @@ def engagement_outliers(videos: DataFrame, threshold: float = 3.5) -> DataFrame:
         F.col("likes_ratio").isNotNull() & F.col("category").isNotNull()
     )
     med = exact_medians(vals, ["category"], "likes_ratio", "median_ratio")
-    dev = vals.join(F.broadcast(med), "category").withColumn(
+    dev = vals.join(broadcast_if_bounded(med), "category").withColumn(
         "abs_dev", F.abs(F.col("likes_ratio") - F.col("median_ratio"))
     )
     mad = exact_medians(dev, ["category"], "abs_dev", "mad")
-    scored = dev.join(F.broadcast(mad), "category").withColumn(
+    scored = dev.join(broadcast_if_bounded(mad), "category").withColumn(
         "z",
         F.when(F.col("mad") != 0,
                (F.col("likes_ratio") - F.col("median_ratio")) / (F.lit(1.4826) * F.col("mad"))),
@@ -214,9 +218,7 @@ def reupload_candidates(videos: DataFrame) -> DataFrame:
     The normalized title is trimmed, lower-cased, white-space runs collapsed
     to one space, in Unicode NFC.
     """
-    collapsed = F.regexp_replace(F.col("title"), r"(?U)\s+", " ")
-    trimmed = F.regexp_replace(collapsed, r"^ | $", "")
-    norm = F.normalize(F.lower(trimmed), "NFC")
+    norm = normalized_title("title")
     grouped = videos.select("channel_title", norm.alias("norm_title"), "video_id", "publish_time").groupBy(
         "channel_title", "norm_title"
     ).agg(
@@ -227,3 +229,47 @@ def reupload_candidates(videos: DataFrame) -> DataFrame:
     return grouped.where("n_videos >= 2").select(
         "channel_title", "norm_title", "n_videos", "video_ids", "first_publish"
     )
+
+
+def title_script_share(country_videos: DataFrame) -> DataFrame:
+    """Per country: titles using a non-Latin script, and titles written all in capitals."""
+    return country_videos.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_videos"),
+        F.count(F.when(has_non_latin_letter("title"), F.lit(1))).alias("n_non_latin"),
+        F.count(F.when(all_letters_upper("title"), F.lit(1))).alias("n_upper_titles"),
+    ).select(
+        "country", "n_videos", "n_non_latin",
+        (F.col("n_non_latin") / F.col("n_videos")).alias("share"),
+        "n_upper_titles",
+    )
+
+
+def disabled_engagement_share(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per country and category: videos with comments or ratings off, or flagged as removed.
+
+    A (country, video) carries a flag if any of its categorised rows sets it;
+    it then counts under every category its rows carry. The first groupBy
+    folds a video's rows (a hot video's rows are combined map-side), the
+    second counts videos per (country, category).
+    """
+    rows = attach_category(
+        raw.select("country", "video_id", "category_id", "comments_disabled",
+                   "ratings_disabled", "video_error_or_removed"),
+        lookup,
+    ).where(F.col("category").isNotNull())
+    per_video = rows.groupBy("country", "video_id").agg(
+        F.collect_set("category").alias("categories"),
+        F.bool_or(flag_set("comments_disabled")).alias("c"),
+        F.bool_or(flag_set("ratings_disabled")).alias("r"),
+        F.bool_or(flag_set("video_error_or_removed")).alias("x"),
+    )
+    return (
+        per_video.select("country", F.explode("categories").alias("category"), "c", "r", "x")
+        .groupBy("country", "category")
+        .agg(
+            F.count(F.lit(1)).alias("n_videos"),
+            F.count(F.when(F.col("c"), F.lit(1))).alias("n_comments_disabled"),
+            F.count(F.when(F.col("r"), F.lit(1))).alias("n_ratings_disabled"),
+            F.count(F.when(F.col("x"), F.lit(1))).alias("n_removed"),
+        )
+    )

@@ -22,3 +22,16 @@ def broadcast_if_bounded(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """Marks `dim` for broadcast if it has at most `max_rows` rows."""
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
+
+
+# Country codes are two ASCII letters, so a table keyed by country alone
+# has at most 26 * 26 rows.
+MAX_COUNTRIES = 26 * 26
+
+
+def broadcast_per_country(per_country: DataFrame) -> DataFrame:
+    """Broadcasts a table with one row per two-letter country code.
+
+    Such a table can never exceed MAX_COUNTRIES rows, so no count is needed.
+    """
+    return F.broadcast(per_country)

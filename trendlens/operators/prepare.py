@@ -167,3 +167,23 @@ def earliest_arrived_snapshot(raw: DataFrame) -> DataFrame:
     rest = [c for c in RAW_COLUMNS if c not in ("ingest_ts", "video_id", "country", "source_file")]
     order += [F.col(c).asc_nulls_last() for c in rest]
     return raw.select(*RAW_COLUMNS).orderBy(*order).limit(1)
+
+
+def late_arrival_report(raw: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per country and trending day: raw rows, rows arriving late, and the largest delay.
+
+    The delay is the load date minus the trending day; a row is late when it
+    exceeds `late_after_days`. Rows whose trending_date does not parse are
+    left out.
+    """
+    dated = raw.select(
+        "country",
+        P.parse_trending_date("trending_date").alias("trending_date"),
+        F.to_date("ingest_ts").alias("_loaded"),
+    ).where(F.col("trending_date").isNotNull())
+    delay = F.datediff("_loaded", "trending_date")
+    return dated.withColumn("_delay", delay).groupBy("country", "trending_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("_delay") > late_after_days, F.lit(1))).alias("n_late"),
+        F.max("_delay").alias("max_delay_days"),
+    )

@@ -2,8 +2,8 @@
 
 Each job takes (spark, data_dir) where data_dir holds the raw Parquet
 tables. Derived inputs (the category lookup, prepared snapshots, the video
-tables) are built lazily from them, so Catalyst sees the whole plan and
-prunes columns down to the scan.
+tables, the daily snapshots) are built lazily from them, so Catalyst sees
+the whole plan and prunes columns down to the scan.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators.categories import load_category_lookup
+from trendlens.operators.daily import daily_snapshots
 from trendlens.operators.latest import build_video_table, country_latest_videos
 from trendlens.operators.prepare import prepare_snapshots
 from trendlens.sources import tables
@@ -20,14 +21,22 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.trending_snapshots(spark, data_dir)
 
 
+def docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.category_docs(spark, data_dir)
+
+
 def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_category_lookup(tables.category_docs(spark, data_dir))
+    return load_category_lookup(docs(spark, data_dir))
 
 
 def stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.stop_terms(spark, data_dir)
 
 
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.export_lines(spark, data_dir)
+
+
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_snapshots(raw(spark, data_dir), lookup(spark, data_dir))
 
@@ -38,3 +47,7 @@ def videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_latest_videos(prepared(spark, data_dir))
+
+
+def daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_snapshots(prepared(spark, data_dir))

@@ -1,0 +1,15 @@
+"""DuckDB SQL stating what some jobs return, for checking them.
+
+Each constant is one self-contained query over views named after the raw
+tables (trending_snapshots, category_docs, stop_terms, export_lines). They
+are written independently of the Spark code, as plain SQL over the same
+rules, and the tests compare each job with its statement.
+"""
+
+from __future__ import annotations
+
+QUERIES: dict[str, str] = {}
+
+
+def all_queries() -> dict[str, str]:
+    return dict(QUERIES)

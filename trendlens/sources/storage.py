@@ -3,12 +3,15 @@
 Results live under one shared folder. It is taken from an explicit
 argument, else from the session's `spark.checkpoint.dir` (the folder the
 cluster shares for checkpoints), so executors on any machine can read what
-another stage wrote. Nothing is written to a machine-local folder.
+another stage wrote. Only a local-mode session without that setting (a
+laptop or a test) gets a fresh folder of its own; on a cluster the setting
+is required, since a machine-local folder would not be shared.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trendlens-"))
+        return os.path.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir for the session or pass an output path"
     )
