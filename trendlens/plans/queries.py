@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlens.operators import analysis as A
 from trendlens.operators import categories as C
 from trendlens.operators import daily as D
+from trendlens.operators import exports as X
 from trendlens.operators import latest as L
 from trendlens.operators import prepare as P
 from trendlens.operators import terms as T
@@ -244,3 +245,19 @@ def trending_duration_distribution(spark: SparkSession, data_dir: str) -> DataFr
 
 def views_growth_exponent(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.views_growth_exponent(D.daily_view_gains(I.daily(spark, data_dir)))
+
+
+# Export files delivered as text lines.
+
+def parse_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed export records, written with a quarantine of malformed records.
+
+    Both tables are overwritten, so a rerun over the same files adds no rows.
+    """
+    records, quarantine = X.parse_export_files(I.lines(spark, data_dir))
+    _write(spark, "export_quarantine", quarantine)
+    return _write(spark, "export_records", records)
+
+
+def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.export_file_report(I.lines(spark, data_dir))
