@@ -62,7 +62,7 @@ def drop_incomplete(df: DataFrame, fields: list[str] = REQUIRED_FIELDS) -> DataF
     return df.where(is_complete(fields))
 
 
-def type_snapshots(df: DataFrame) -> DataFrame:
+def type_snapshots(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Types the text fields and adds the two engagement ratios."""
     typed = df.withColumns({
         "trending_date": P.parse_trending_date("trending_date"),
@@ -72,16 +72,19 @@ def type_snapshots(df: DataFrame) -> DataFrame:
     return typed.withColumns({
         "likes_ratio": P.engagement_ratio("likes", "views"),
         "dislikes_ratio": P.engagement_ratio("dislikes", "views"),
-    }).select(*PREPARED_COLUMNS)
+    }).select(*PREPARED_COLUMNS, *(keep or []))
 
 
-def prepare_snapshots(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+def prepare_snapshots(raw: DataFrame, lookup: DataFrame, extra: list | None = None) -> DataFrame:
     """Complete, typed snapshots with category names and engagement ratios.
 
-    Repeated raw rows stay; text is kept exactly.
+    Repeated raw rows stay; text is kept exactly. `extra` columns computed
+    from the raw row are carried along after the prepared ones.
     """
-    attached = attach_category(raw.select(*RAW_COLUMNS[:13]), lookup)
-    return type_snapshots(drop_incomplete(attached))
+    extra = extra or []
+    attached = attach_category(raw.select(*RAW_COLUMNS[:13], *extra), lookup)
+    return type_snapshots(drop_incomplete(attached), [c for c in attached.columns if c not in RAW_COLUMNS
+                                                      and c != "category"])
 
 
 def completeness_counts(raw: DataFrame, lookup: DataFrame) -> DataFrame:

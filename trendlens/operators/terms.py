@@ -124,16 +124,3 @@ def category_distinctive_terms(videos: DataFrame, stop_terms: DataFrame, k: int
         .where(F.col("rank") <= k)
         .select("category", "rank", "term", "score")
     )
-
-
-def frequent_terms(videos: DataFrame, stop_terms: DataFrame, support: float = 0.001) -> DataFrame:
-    """Terms whose share of all word occurrences is at least `support`.
-
-    Counts are exact (a partially aggregated `groupBy`), so approx_n equals
-    n and the result holds every qualifying term and no other.
-    """
-    counts = tag_term_counts(videos, stop_terms)
-    total = counts.select(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= F.lit(support) * total).select(
-        "term", F.col("n").alias("approx_n")
-    )

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import analysis as A
+from trendlens.operators import approx as AP
 from trendlens.operators import categories as C
 from trendlens.operators import daily as D
 from trendlens.operators import exports as X
 from trendlens.operators import latest as L
 from trendlens.operators import prepare as P
 from trendlens.operators import terms as T
+from trendlens.operators.graph import country_lead_rank as lead_rank
+from trendlens.operators.similarity import near_duplicate_titles as similar_titles
 from trendlens.plans import inputs as I
+from trendlens.plans import tables as TB
 from trendlens.sources.storage import result_path, write_result
 
 
@@ -261,3 +265,52 @@ def parse_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.export_file_report(I.lines(spark, data_dir))
+
+
+def country_lead_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = I.prepared(spark, data_dir)
+    return lead_rank(D.trend_propagation(D.daily_snapshots(prepared)), prepared)
+
+
+# Approximate answers.
+
+def approx_distinct_videos_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_distinct_videos_per_day(I.prepared(spark, data_dir))
+
+
+def approx_distinct_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_distinct_channels(I.prepared(spark, data_dir))
+
+
+def approx_like_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_like_ratio_quantiles(I.videos(spark, data_dir))
+
+
+def approx_frequent_tag_terms(spark: SparkSession, data_dir: str,
+                              support: float = 0.001) -> DataFrame:
+    return AP.approx_frequent_tag_terms(I.videos(spark, data_dir), I.stops(spark, data_dir), support)
+
+
+def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_titles(I.videos(spark, data_dir))
+
+
+# Stored tables.
+
+def write_partitioned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared snapshots written partitioned by country and trending day."""
+    path = TB.input_store(spark, "partitioned_snapshots", data_dir)
+    return TB.write_partitioned_snapshots(I.prepared(spark, data_dir), path)
+
+
+def upsert_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The video table kept current by merging each load date's rows, resumable."""
+    store = TB.input_store(spark, "upserted_videos", data_dir)
+    return TB.upsert_video_table(I.raw(spark, data_dir), I.lookup(spark, data_dir), store)
+
+
+def run_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis, each result written under its name."""
+    root = TB.input_store(spark, "trending_report", data_dir)
+    return TB.run_trending_report(I.raw(spark, data_dir), I.lookup(spark, data_dir),
+                                  I.stops(spark, data_dir), root)
