@@ -82,3 +82,22 @@ def flag_set(c: str | Column) -> Column:
     """True when flag text equals 'true', ignoring case and surrounding white space."""
     stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
     return F.coalesce(F.lower(stripped) == F.lit("true"), F.lit(False))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def utc_instant(wall: str | Column) -> Column:
+    """A timestamp_ntz holding UTC wall time, as the TIMESTAMP instant it denotes.
+
+    Pure arithmetic on micro-seconds since the epoch, so the session time
+    zone never shifts it. Structured Streaming needs TIMESTAMP event times.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(wall))
+    return F.timestamp_micros(micros)
+
+
+def utc_wall(instant: str | Column) -> Column:
+    """The inverse of `utc_instant`: a TIMESTAMP instant as UTC wall time (timestamp_ntz)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)),
+                           F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

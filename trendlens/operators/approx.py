@@ -73,10 +73,10 @@ def approx_frequent_tag_terms(videos: DataFrame, stop_terms: DataFrame,
 
     Counting is one partially aggregated pass over the words (map-side
     combining absorbs hot words), so approx_n is the exact count; the total
-    is one number, aggregated from the per-term counts.
+    is a scalar subquery over the per-term counts, evaluated once.
     """
     counts = tag_term_counts(videos, stop_terms)
-    total = counts.agg(F.sum("n")).scalar() or 0
-    return counts.where(F.col("n") >= F.lit(support * total)).select(
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= F.lit(support) * total).select(
         "term", F.col("n").alias("approx_n")
     )

@@ -22,6 +22,7 @@ from trendlens.operators.graph import country_lead_rank as lead_rank
 from trendlens.operators.similarity import near_duplicate_titles as similar_titles
 from trendlens.plans import inputs as I
 from trendlens.plans import tables as TB
+from trendlens.streaming import snapshots as S
 from trendlens.sources.storage import result_path, write_result
 
 
@@ -314,3 +315,42 @@ def run_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = TB.input_store(spark, "trending_report", data_dir)
     return TB.run_trending_report(I.raw(spark, data_dir), I.lookup(spark, data_dir),
                                   I.stops(spark, data_dir), root)
+
+
+# Streams over the arriving snapshot rows. The raw table's folder is read as
+# a file stream, restricted to the snapshot table's files.
+
+SNAPSHOT_FILES = "trending_snapshots.parquet"
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.read_snapshot_stream(spark, data_dir, SNAPSHOT_FILES)
+
+
+def stream_latest_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TB.input_store(spark, "stream_video_table", data_dir)
+    videos, _ = S.maintain_video_table(_stream(spark, data_dir), I.lookup(spark, data_dir),
+                                       I.stops(spark, data_dir), store)
+    return videos
+
+
+def stream_tag_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TB.input_store(spark, "stream_video_table", data_dir)
+    _, terms = S.maintain_video_table(_stream(spark, data_dir), I.lookup(spark, data_dir),
+                                      I.stops(spark, data_dir), store)
+    return terms
+
+
+def stream_dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TB.input_store(spark, "stream_deduped_snapshots", data_dir)
+    return S.dedupe_stream(_stream(spark, data_dir), store)
+
+
+def stream_country_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TB.input_store(spark, "stream_country_day_counts", data_dir)
+    return S.country_day_counts_stream(_stream(spark, data_dir), I.lookup(spark, data_dir), store)
+
+
+def stream_hourly_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TB.input_store(spark, "stream_hourly_ingest_counts", data_dir)
+    return S.hourly_ingest_counts_stream(_stream(spark, data_dir), store)
