@@ -9,6 +9,7 @@ return the stored table read back; the others return a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.operators import analysis as A
 from trendlens.operators import approx as AP
@@ -16,6 +17,7 @@ from trendlens.operators import categories as C
 from trendlens.operators import daily as D
 from trendlens.operators import exports as X
 from trendlens.operators import latest as L
+from trendlens.operators import models as M
 from trendlens.operators import prepare as P
 from trendlens.operators import terms as T
 from trendlens.operators.graph import country_lead_rank as lead_rank
@@ -354,3 +356,34 @@ def stream_country_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TB.input_store(spark, "stream_hourly_ingest_counts", data_dir)
     return S.hourly_ingest_counts_stream(_stream(spark, data_dir), store)
+
+
+# Learned views of the data.
+
+def engagement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.engagement_clusters(I.videos(spark, data_dir))
+
+
+def category_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category predicted from words, for videos whose category is missing or unknown."""
+    raw = I.raw(spark, data_dir)
+    unknown_rows = C.attach_category(
+        raw.select("video_id", "country", "category_id", "title", "tags", "ingest_ts"),
+        I.lookup(spark, data_dir),
+    ).where(F.col("category").isNull())
+    order = [F.col("ingest_ts").desc_nulls_last(), F.col("country").asc_nulls_last(),
+             F.col("title").asc_nulls_last(), F.col("tags").asc_nulls_last()]
+    unknown = L.latest_per_key(unknown_rows, ["video_id"], order)
+    return M.category_from_tags(I.videos(spark, data_dir), unknown)
+
+
+def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.next_day_views_forecast(D.daily_view_gains(I.daily(spark, data_dir)))
+
+
+def trend_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.trend_duration_model(I.daily(spark, data_dir))
+
+
+def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.tag_topics(I.videos(spark, data_dir), I.stops(spark, data_dir))
