@@ -1,0 +1,31 @@
+"""Each job against its DuckDB statement, on sf0.01 and on the odd copy."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from compare import same_rows
+from trendlens.plans import queries as Q
+from trendlens.plans.reference_sql import QUERIES
+
+TABLES = ["trending_snapshots", "category_docs", "stop_terms", "export_lines"]
+
+
+def duck(data_dir: str, sql: str) -> list:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    got = getattr(Q, name)(spark, data_dir)
+    want = duck(data_dir, QUERIES[name])
+    ok, msg = same_rows(got.collect(), want)
+    assert ok, f"{name} on {folder}: {msg}"

@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Informal contractions the word rules split after the third letter
 # (gonna -> gon + na), as a standard English word tokenizer does.
@@ -73,7 +74,7 @@ def all_letters_upper(title: str | Column) -> Column:
     return t.rlike(r"\p{L}") & ~t.rlike(r"\p{Ll}")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
 

@@ -23,20 +23,21 @@ DAILY_KEY = ["country", "video_id", "trending_date"]
 # Which prepared row stands for a video on one day in one country: the most
 # views, then the latest publish time (nulls lowest), then the remaining
 # columns ascending so the choice never depends on row order.
-DAILY_ORDER = [
-    F.col("views").desc_nulls_last(),
-    F.col("publish_time").desc_nulls_last(),
-] + [
-    F.col(c).asc_nulls_last()
-    for c in ["title", "channel_title", "category_id", "category", "tags", "likes",
-              "dislikes", "comment_count", "thumbnail_link"]
-]
+def daily_order() -> list[Column]:
+    return [
+        F.col("views").desc_nulls_last(),
+        F.col("publish_time").desc_nulls_last(),
+    ] + [
+        F.col(c).asc_nulls_last()
+        for c in ["title", "channel_title", "category_id", "category", "tags", "likes",
+                  "dislikes", "comment_count", "thumbnail_link"]
+    ]
 
 
 def daily_snapshots(prepared: DataFrame) -> DataFrame:
     """One prepared row per (country, video_id, trending_date); undated rows are left out."""
     dated = prepared.select(*PREPARED_COLUMNS).where(F.col("trending_date").isNotNull())
-    return latest_per_key(dated, DAILY_KEY, DAILY_ORDER)
+    return latest_per_key(dated, DAILY_KEY, daily_order())
 
 
 def _pair_window() -> Window:

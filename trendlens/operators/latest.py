@@ -19,16 +19,17 @@ from trendlens.operators.prepare import PREPARED_COLUMNS
 # trending day, then most views, each with nulls lowest; then the smallest
 # country, then the remaining columns ascending, so the choice never
 # depends on row order.
-LATEST_ORDER = [
-    F.col("publish_time").desc_nulls_last(),
-    F.col("trending_date").desc_nulls_last(),
-    F.col("views").desc_nulls_last(),
-    F.col("country").asc_nulls_last(),
-] + [
-    F.col(c).asc_nulls_last()
-    for c in ["title", "channel_title", "category_id", "category", "tags",
-              "likes", "dislikes", "comment_count", "thumbnail_link"]
-]
+def latest_order() -> list[Column]:
+    return [
+        F.col("publish_time").desc_nulls_last(),
+        F.col("trending_date").desc_nulls_last(),
+        F.col("views").desc_nulls_last(),
+        F.col("country").asc_nulls_last(),
+    ] + [
+        F.col(c).asc_nulls_last()
+        for c in ["title", "channel_title", "category_id", "category", "tags",
+                  "likes", "dislikes", "comment_count", "thumbnail_link"]
+    ]
 
 VIDEO_COLUMNS = ["video_id", "country", "trending_date", "title", "channel_title",
                  "category_id", "category", "publish_time", "tags", "views", "likes",
@@ -36,9 +37,9 @@ VIDEO_COLUMNS = ["video_id", "country", "trending_date", "title", "channel_title
                  "dislikes_ratio", "publish_date", "publish_clock", "publish_hour"]
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column] = LATEST_ORDER) -> DataFrame:
-    """The first row of each `keys` group under `order`."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+def latest_per_key(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
+    """The first row of each `keys` group under `order` (by default `latest_order()`)."""
+    w = Window.partitionBy(*keys).orderBy(*(order or latest_order()))
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 

@@ -1,14 +1,384 @@
-"""DuckDB SQL stating what some jobs return, for checking them.
+"""DuckDB SQL stating what the jobs return, for checking them.
 
-Each constant is one self-contained query over views named after the raw
-tables (trending_snapshots, category_docs, stop_terms, export_lines). They
-are written independently of the Spark code, as plain SQL over the same
-rules, and the tests compare each job with its statement.
+Each entry of QUERIES is one self-contained query over views named after
+the raw tables (trending_snapshots, category_docs, stop_terms,
+export_lines). The statements are written from the rules the jobs follow,
+independently of the Spark code, and the tests compare each job with its
+statement. Shared steps (the lookup, the prepared snapshots, the video
+tables, the daily snapshots, the tag words) are common table expressions
+put in front of each query.
 """
 
 from __future__ import annotations
 
-QUERIES: dict[str, str] = {}
+# Ratios rounded half-up from the shortest decimal text of the quotient,
+# which is how Spark rounds a double.
+_RATIO = "round(({x} / nullif(views, 0))::VARCHAR::DECIMAL(38,20), 4)::DOUBLE"
+
+LOOKUP = """
+lookup AS (
+  SELECT country, it.id AS category_id, it.snippet.title AS category,
+         it.snippet.assignable AS assignable
+  FROM (SELECT country, unnest(items) AS it FROM category_docs)
+)"""
+
+_MEASURE = ("CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            "AND isfinite(try_cast({c} AS DOUBLE)) THEN try_cast({c} AS DOUBLE) END")
+
+PREPARED = LOOKUP + """,
+attached AS (
+  SELECT r.*, l.category
+  FROM trending_snapshots r LEFT JOIN lookup l
+    ON r.country = l.country AND r.category_id = l.category_id
+),
+complete AS (
+  SELECT * FROM attached
+  WHERE video_id IS NOT NULL AND trending_date IS NOT NULL AND title IS NOT NULL
+    AND channel_title IS NOT NULL AND publish_time IS NOT NULL AND tags IS NOT NULL
+    AND views IS NOT NULL AND likes IS NOT NULL AND dislikes IS NOT NULL
+    AND comment_count IS NOT NULL AND thumbnail_link IS NOT NULL AND category IS NOT NULL
+),
+typed AS (
+  SELECT country, video_id,
+    CASE WHEN regexp_full_match(trending_date, '[0-9]{2}\\.[0-9]{2}\\.[0-9]{2}')
+         THEN try_strptime('20' || trending_date, '%Y.%d.%m')::DATE END AS trending_date,
+    title, channel_title, category_id, category,
+    CASE WHEN regexp_full_match(publish_time,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z?')
+         THEN try_cast(regexp_replace(publish_time, 'Z$', '') AS TIMESTAMP) END AS publish_time,
+    tags, """ + ", ".join(_MEASURE.format(c=c) + f" AS {c}"
+                          for c in ["views", "likes", "dislikes", "comment_count"]) + """,
+    thumbnail_link
+  FROM complete
+),
+prepared AS (
+  SELECT *, """ + _RATIO.format(x="likes") + """ AS likes_ratio,
+         """ + _RATIO.format(x="dislikes") + """ AS dislikes_ratio
+  FROM typed
+)"""
+
+_VIDEO_ORDER = """publish_time DESC NULLS LAST, trending_date DESC NULLS LAST, views DESC NULLS LAST,
+    country ASC NULLS LAST, title ASC NULLS LAST, channel_title ASC NULLS LAST,
+    category_id ASC NULLS LAST, category ASC NULLS LAST, tags ASC NULLS LAST,
+    likes ASC NULLS LAST, dislikes ASC NULLS LAST, comment_count ASC NULLS LAST,
+    thumbnail_link ASC NULLS LAST"""
+
+_VIDEO_COLUMNS = """video_id, country, trending_date, title, channel_title, category_id, category,
+    publish_time, tags, views, likes, dislikes, comment_count, thumbnail_link, likes_ratio,
+    dislikes_ratio, publish_time::DATE AS publish_date,
+    strftime(publish_time, '%H:%M:%S') AS publish_clock, hour(publish_time)::INTEGER AS publish_hour"""
+
+VIDEOS = PREPARED + """,
+videos AS (
+  SELECT """ + _VIDEO_COLUMNS + """
+  FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY """ + _VIDEO_ORDER + """) AS rn
+        FROM prepared)
+  WHERE rn = 1
+),
+country_videos AS (
+  SELECT """ + _VIDEO_COLUMNS + """
+  FROM (SELECT *, row_number() OVER (PARTITION BY country, video_id ORDER BY """ + _VIDEO_ORDER + """) AS rn
+        FROM prepared)
+  WHERE rn = 1
+),
+daily AS (
+  SELECT * EXCLUDE (rn)
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY country, video_id, trending_date
+          ORDER BY views DESC NULLS LAST, publish_time DESC NULLS LAST, title ASC NULLS LAST,
+            channel_title ASC NULLS LAST, category_id ASC NULLS LAST, category ASC NULLS LAST,
+            tags ASC NULLS LAST, likes ASC NULLS LAST, dislikes ASC NULLS LAST,
+            comment_count ASC NULLS LAST, thumbnail_link ASC NULLS LAST) AS rn
+        FROM prepared WHERE trending_date IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+# Tag words: ASCII letter runs of the lower-cased tags, six informal
+# contractions split after the third letter, stop words (split the same
+# way) and words under three letters removed.
+TERMS = VIDEOS + """,
+runs AS (
+  SELECT v.video_id, v.country, v.category, w.word
+  FROM {source} v,
+       unnest(string_split(trim(regexp_replace(lower(v.tags), '[^a-z]+', ' ', 'g')), ' ')) AS w(word)
+  WHERE v.tags IS NOT NULL AND w.word <> ''
+),
+split_words AS (
+  SELECT video_id, country, category, word AS term FROM runs
+  WHERE word NOT IN ('cannot', 'gimme', 'gonna', 'gotta', 'lemme', 'wanna')
+  UNION ALL
+  SELECT video_id, country, category, substr(word, 1, 3) FROM runs
+  WHERE word IN ('cannot', 'gimme', 'gonna', 'gotta', 'lemme', 'wanna')
+  UNION ALL
+  SELECT video_id, country, category, substr(word, 4) FROM runs
+  WHERE word IN ('cannot', 'gimme', 'gonna', 'gotta', 'lemme', 'wanna')
+),
+stops AS (
+  SELECT DISTINCT w.word AS term
+  FROM stop_terms s,
+       unnest(string_split(trim(regexp_replace(lower(s.term), '[^a-z]+', ' ', 'g')), ' ')) AS w(word)
+  WHERE w.word <> ''
+),
+words AS (
+  SELECT * FROM split_words
+  WHERE length(term) >= 3 AND term NOT IN (SELECT term FROM stops)
+)"""
+
+_MEASURES = ["views", "likes", "dislikes", "comment_count", "likes_ratio", "dislikes_ratio"]
+
+
+def _with(ctes: str, body: str) -> str:
+    return "WITH " + ctes.strip() + "\n" + body.strip()
+
+
+def _correlation(source: str, keys: list[str]) -> str:
+    key_cols = "".join(f"{k}, " for k in keys)
+    group = f" GROUP BY {', '.join(keys)}" if keys else ""
+    parts = []
+    for x in _MEASURES:
+        for y in _MEASURES:
+            r = f"corr({y}, {x})" if x != y else f"CASE WHEN var_pop({x}) > 0 THEN 1.0 END"
+            parts.append(
+                f"SELECT {key_cols}'{x}' AS col_x, '{y}' AS col_y, "
+                f"CASE WHEN isnan({r}) THEN NULL ELSE greatest(-1.0, least(1.0, {r})) END AS r "
+                f"FROM {source}{group}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _top(source: str, where: str = "") -> str:
+    return f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY views DESC NULLS LAST, video_id)::INTEGER AS rank, video_id,
+         thumbnail_link, title, views, likes_ratio, dislikes_ratio, category
+  FROM {source} {where})
+WHERE rank <= 10"""
+
+
+def _completeness() -> str:
+    cols = ["country", "video_id", "trending_date", "title", "channel_title", "publish_time",
+            "tags", "views", "likes", "dislikes", "comment_count", "thumbnail_link", "category"]
+    parts = []
+    for stage, table in (("before", "attached"), ("after", "complete")):
+        for c in cols:
+            parts.append(f"SELECT '{stage}' AS stage, '{c}' AS column_name, count({c}) AS n_non_null, "
+                         f"count(*) AS n_rows FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+QUERIES: dict[str, str] = {
+    "load_category_lookup": _with(LOOKUP, "SELECT country, category_id, category, assignable FROM lookup"),
+    "dedupe_snapshots": "SELECT DISTINCT * FROM trending_snapshots",
+    "prepare_snapshots": _with(PREPARED, """
+SELECT country, video_id, trending_date, title, channel_title, category_id, category, publish_time,
+       tags, views, likes, dislikes, comment_count, thumbnail_link, likes_ratio, dislikes_ratio
+FROM prepared"""),
+    "build_video_table": _with(VIDEOS, "SELECT * FROM videos"),
+    "country_latest_videos": _with(VIDEOS, "SELECT country, video_id, * EXCLUDE (country, video_id) FROM country_videos"),
+    "completeness_counts": _with(PREPARED, _completeness()),
+    "category_video_counts": _with(VIDEOS, "SELECT category, count(*) AS n_videos FROM videos GROUP BY category"),
+    "publish_hour_counts": _with(VIDEOS,
+                                 "SELECT publish_hour, count(*) AS n_videos FROM videos GROUP BY publish_hour"),
+    "top_like_ratio_videos": _with(VIDEOS, """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY likes_ratio DESC NULLS LAST, video_id)::INTEGER AS rank, video_id,
+         thumbnail_link, title, views, likes_ratio, dislikes_ratio, category
+  FROM videos)
+WHERE rank <= 10"""),
+    "top_viewed_videos": _with(VIDEOS, _top("videos")),
+    "top_viewed_outside_category": _with(VIDEOS, _top("videos", "WHERE category IS DISTINCT FROM 'Music'")),
+    "engagement_correlation": _with(VIDEOS, _correlation("videos", [])),
+    "country_engagement_correlation": _with(VIDEOS, _correlation("country_videos", ["country"])),
+    "videos_ranked_by_views": _with(VIDEOS, """
+SELECT row_number() OVER (ORDER BY views DESC NULLS LAST, video_id) AS position, video_id, title,
+       channel_title, category, views, likes_ratio
+FROM videos"""),
+    "channel_summary": _with(VIDEOS, """
+SELECT channel_title, count(*) AS n_videos, sum(views) AS total_views, avg(likes_ratio) AS mean_likes_ratio,
+       count(DISTINCT category) AS n_categories, min(publish_time) AS first_publish,
+       max(publish_time) AS last_publish
+FROM videos GROUP BY channel_title"""),
+    "publish_weekday_hour_counts": _with(VIDEOS, """
+SELECT weekday, publish_hour, n_videos, n_videos / sum(n_videos) OVER () AS share
+FROM (SELECT isodow(publish_date)::INTEGER AS weekday, publish_hour, count(*) AS n_videos
+      FROM videos WHERE publish_time IS NOT NULL GROUP BY ALL)"""),
+    "category_engagement_summary": _with(VIDEOS, """
+SELECT category, count(*) AS n_videos, median(views) AS median_views,
+       median(likes_ratio) AS median_likes_ratio, median(dislikes_ratio) AS median_dislikes_ratio,
+       avg(comment_count) AS mean_comment_count, sum(views) AS total_views
+FROM videos GROUP BY category"""),
+    "engagement_outliers": _with(VIDEOS, """,
+vals AS (SELECT video_id, category, likes_ratio FROM videos
+         WHERE likes_ratio IS NOT NULL AND category IS NOT NULL),
+med AS (SELECT category, median(likes_ratio) AS m FROM vals GROUP BY category),
+mad AS (SELECT v.category, median(abs(v.likes_ratio - med.m)) AS mad
+        FROM vals v JOIN med USING (category) GROUP BY v.category),
+scored AS (
+  SELECT v.video_id, v.category, v.likes_ratio, med.m AS median_ratio,
+         CASE WHEN mad.mad <> 0 THEN (v.likes_ratio - med.m) / (1.4826 * mad.mad) END AS z
+  FROM vals v JOIN med USING (category) JOIN mad USING (category))
+SELECT * FROM scored WHERE abs(z) >= 3.5"""),
+    "country_category_counts": _with(VIDEOS, """
+SELECT country, category, n_videos, n_videos / sum(n_videos) OVER (PARTITION BY country) AS share
+FROM (SELECT country, category, count(*) AS n_videos FROM country_videos GROUP BY ALL)"""),
+    "country_top_viewed": _with(VIDEOS, """
+SELECT * FROM (
+  SELECT country, row_number() OVER (PARTITION BY country ORDER BY views DESC NULLS LAST, video_id)::INTEGER
+           AS rank, video_id, title, category, views, likes_ratio
+  FROM country_videos)
+WHERE rank <= 10"""),
+    "tag_term_counts": _with(TERMS.replace("{source}", "videos"), "SELECT term, count(*) AS n FROM words GROUP BY term"),
+    "country_tag_term_counts": _with(TERMS.replace("{source}", "country_videos"),
+                                     "SELECT country, term, count(*) AS n FROM words GROUP BY country, term"),
+    "tag_cloud_weights": _with(TERMS.replace("{source}", "videos"), """,
+counts AS (SELECT term, count(*) AS n FROM words GROUP BY term),
+ranked AS (SELECT row_number() OVER (ORDER BY n DESC, term)::INTEGER AS rank, term, n FROM counts)
+SELECT rank, term, n, n / max(n) OVER () AS weight FROM ranked WHERE rank <= 3000"""),
+    "category_tag_cloud": _with(TERMS.replace("{source}", "videos"), """,
+counts AS (SELECT term, count(*) AS n FROM words WHERE category = 'Comedy' GROUP BY term),
+ranked AS (SELECT row_number() OVER (ORDER BY n DESC, term)::INTEGER AS rank, term, n FROM counts)
+SELECT rank, term, n, n / max(n) OVER () AS weight FROM ranked WHERE rank <= 3000"""),
+    "tag_pair_counts": _with(TERMS.replace("{source}", "videos"), """,
+sets AS (SELECT DISTINCT video_id, term FROM words)
+SELECT a.term AS term_a, b.term AS term_b, count(*) AS n_videos
+FROM sets a JOIN sets b ON a.video_id = b.video_id AND a.term < b.term
+GROUP BY ALL HAVING count(*) >= 5"""),
+    "late_arrival_report": """
+WITH dated AS (
+  SELECT country,
+         CASE WHEN regexp_full_match(trending_date, '[0-9]{2}\\.[0-9]{2}\\.[0-9]{2}')
+              THEN try_strptime('20' || trending_date, '%Y.%d.%m')::DATE END AS trending_date,
+         ingest_ts::DATE AS loaded
+  FROM trending_snapshots)
+SELECT country, trending_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE loaded - trending_date > 1) AS n_late,
+       max(loaded - trending_date)::INTEGER AS max_delay_days
+FROM dated WHERE trending_date IS NOT NULL GROUP BY ALL""",
+    "daily_view_gains": _with(VIDEOS, """
+SELECT country, video_id, trending_date, views,
+       lag(trending_date) OVER w AS prev_date,
+       views - lag(views) OVER w AS views_gain,
+       (trending_date - lag(trending_date) OVER w)::INTEGER AS days_gap,
+       row_number() OVER w::INTEGER AS day_index
+FROM daily WINDOW w AS (PARTITION BY country, video_id ORDER BY trending_date)"""),
+    "multi_country_videos": _with(VIDEOS, """,
+firsts AS (SELECT video_id, country, min(trending_date) AS first_date FROM daily GROUP BY ALL)
+SELECT video_id, count(*) AS n_countries, list_sort(list(country)) AS countries,
+       arg_min(country, strftime(first_date, '%Y-%m-%d') || country) AS first_country, min(first_date) AS first_date,
+       max(first_date) AS last_first_date
+FROM firsts GROUP BY video_id HAVING count(*) >= 2"""),
+    "trend_propagation": _with(VIDEOS, """,
+firsts AS (SELECT video_id, country, min(trending_date) AS first_date FROM daily GROUP BY ALL)
+SELECT a.country AS from_country, b.country AS to_country, count(*) AS n_videos,
+       avg(b.first_date - a.first_date) AS mean_lag_days, max(b.first_date - a.first_date)::INTEGER AS max_lag_days
+FROM firsts a JOIN firsts b ON a.video_id = b.video_id AND a.first_date < b.first_date
+GROUP BY ALL"""),
+    "country_overlap_matrix": _with(VIDEOS, """,
+sets AS (SELECT DISTINCT country, video_id FROM prepared),
+sizes AS (SELECT country, count(*) AS n FROM sets GROUP BY country),
+shared AS (SELECT a.country AS country_a, b.country AS country_b, count(*) AS n_shared
+           FROM sets a JOIN sets b ON a.video_id = b.video_id AND a.country <> b.country GROUP BY ALL)
+SELECT a.country AS country_a, b.country AS country_b, coalesce(s.n_shared, 0) AS n_shared,
+       coalesce(s.n_shared, 0) / (a.n + b.n - coalesce(s.n_shared, 0)) AS jaccard
+FROM sizes a JOIN sizes b ON a.country <> b.country
+LEFT JOIN shared s ON s.country_a = a.country AND s.country_b = b.country"""),
+    "daily_top_viewed_per_country": _with(VIDEOS, """
+SELECT * FROM (
+  SELECT country, trending_date,
+         row_number() OVER (PARTITION BY country, trending_date ORDER BY views DESC NULLS LAST, video_id)::INTEGER
+           AS rank, video_id, title, category, views
+  FROM daily)
+WHERE rank <= 10"""),
+    "video_trending_lifecycle": _with(VIDEOS, """
+SELECT video_id, min(trending_date) AS first_trending, max(trending_date) AS last_trending,
+       count(DISTINCT trending_date) AS n_trending_days, count(*) AS n_country_days,
+       list_sort(list(DISTINCT country)) AS countries, max(views) AS peak_views,
+       min(trending_date) FILTER (WHERE views = (SELECT max(views) FROM daily d2 WHERE d2.video_id = daily.video_id))
+         AS peak_date
+FROM daily GROUP BY video_id"""),
+    "publish_to_trend_lag": _with(VIDEOS, """
+SELECT country, (first_date - first_publish::DATE)::INTEGER AS lag_days, count(*) AS n_videos
+FROM (SELECT country, video_id, min(trending_date) AS first_date, min(publish_time) AS first_publish
+      FROM daily GROUP BY ALL)
+WHERE first_publish IS NOT NULL GROUP BY ALL"""),
+    "fastest_growing_videos": _with(VIDEOS, """,
+pairs AS (
+  SELECT country, video_id, count(*) AS n_days,
+         arg_min(views, trending_date) AS first_views, arg_max(views, trending_date) AS last_views,
+         min(trending_date) AS first_day, max(trending_date) AS last_day
+  FROM daily GROUP BY ALL),
+growth AS (
+  SELECT country, video_id, n_days, (last_views - first_views) / (last_day - first_day) AS growth
+  FROM pairs WHERE n_days >= 2 AND first_views IS NOT NULL AND last_views IS NOT NULL)
+SELECT country, rank, video_id, growth, n_days FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY growth DESC NULLS LAST, video_id)::INTEGER AS rank
+  FROM growth)
+WHERE rank <= 10"""),
+    "daily_category_share": _with(VIDEOS, """
+SELECT country, trending_date, category, n_videos,
+       n_videos / sum(n_videos) OVER (PARTITION BY country, trending_date) AS share
+FROM (SELECT country, trending_date, category, count(DISTINCT video_id) AS n_videos FROM daily GROUP BY ALL)"""),
+    "trending_streaks": _with(VIDEOS, """,
+runs AS (
+  SELECT country, video_id, trending_date,
+         trending_date - (row_number() OVER (PARTITION BY country, video_id ORDER BY trending_date))::INTEGER
+           AS run
+  FROM daily),
+streaks AS (SELECT country, video_id, min(trending_date) AS start_date, max(trending_date) AS end_date
+            FROM runs GROUP BY country, video_id, run)
+SELECT country, video_id,
+       row_number() OVER (PARTITION BY country, video_id ORDER BY start_date)::INTEGER AS streak_no,
+       start_date, end_date, (end_date - start_date + 1)::INTEGER AS n_days
+FROM streaks"""),
+    "daily_new_trending_videos": _with(VIDEOS, """
+SELECT country, trending_date, count(*) AS n_videos, count(*) FILTER (WHERE is_new) AS n_new,
+       count(*) FILTER (WHERE NOT is_new) AS n_returning
+FROM (SELECT country, trending_date,
+             trending_date = min(trending_date) OVER (PARTITION BY country, video_id) AS is_new
+      FROM daily)
+GROUP BY ALL"""),
+    "trending_duration_distribution": _with(VIDEOS, """
+SELECT country, days, n_videos,
+       sum(n_videos) OVER (PARTITION BY country ORDER BY days DESC)
+         / sum(n_videos) OVER (PARTITION BY country) AS share_at_least
+FROM (SELECT country, days::INTEGER AS days, count(*) AS n_videos
+      FROM (SELECT country, video_id, count(*) AS days FROM daily GROUP BY ALL) GROUP BY ALL)"""),
+    "republished_videos": _with(PREPARED, """
+SELECT video_id, count(DISTINCT publish_time) AS n_publish_times, min(publish_time) AS first_publish,
+       max(publish_time) AS last_publish,
+       epoch_us(max(publish_time) - min(publish_time)) / 3600000000.0::DOUBLE AS spread_hours, count(*) AS n_rows
+FROM prepared GROUP BY video_id HAVING count(DISTINCT publish_time) >= 2"""),
+    "disabled_engagement_share": _with(PREPARED, """,
+flagged AS (
+  SELECT country, video_id,
+         bool_or(coalesce(lower(regexp_replace(comments_disabled, '^\\s+|\\s+$', '', 'g')) = 'true', false)) AS c,
+         bool_or(coalesce(lower(regexp_replace(ratings_disabled, '^\\s+|\\s+$', '', 'g')) = 'true', false)) AS r,
+         bool_or(coalesce(lower(regexp_replace(video_error_or_removed, '^\\s+|\\s+$', '', 'g')) = 'true', false)) AS x
+  FROM attached WHERE category IS NOT NULL GROUP BY ALL),
+cats AS (SELECT DISTINCT country, video_id, category FROM attached WHERE category IS NOT NULL)
+SELECT cats.country, cats.category, count(*) AS n_videos, count(*) FILTER (WHERE c) AS n_comments_disabled,
+       count(*) FILTER (WHERE r) AS n_ratings_disabled, count(*) FILTER (WHERE x) AS n_removed
+FROM cats JOIN flagged USING (country, video_id) GROUP BY ALL"""),
+    "unknown_category_rows": _with(LOOKUP, """
+SELECT r.country, r.category_id, count(*) AS n_rows, count(DISTINCT r.video_id) AS n_videos,
+       r.category_id IN (SELECT category_id FROM lookup) AS in_other_country
+FROM trending_snapshots r
+WHERE r.category_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM lookup l WHERE l.country = r.country AND l.category_id = r.category_id)
+GROUP BY ALL"""),
+    "column_profile": _with(VIDEOS, """
+SELECT column_name, data_type, n_rows, n_non_null FROM (
+  SELECT unnest([""" + ", ".join(
+        f"{{'column_name': '{c}', 'data_type': '{t}', 'n_rows': count(*), 'n_non_null': count({c})}}"
+        for c, t in [("video_id", "string"), ("country", "string"), ("trending_date", "date"),
+                     ("title", "string"), ("channel_title", "string"), ("category_id", "string"),
+                     ("category", "string"), ("publish_time", "timestamp_ntz"), ("tags", "string"),
+                     ("views", "double"), ("likes", "double"), ("dislikes", "double"),
+                     ("comment_count", "double"), ("thumbnail_link", "string"),
+                     ("likes_ratio", "double"), ("dislikes_ratio", "double"), ("publish_date", "date"),
+                     ("publish_clock", "string"), ("publish_hour", "int")]
+    ) + """], recursive := true) FROM videos)"""),
+}
 
 
 def all_queries() -> dict[str, str]:
