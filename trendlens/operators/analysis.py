@@ -174,18 +174,32 @@ def publish_weekday_hour_counts(videos: DataFrame) -> DataFrame:
 
 
 def category_engagement_summary(videos: DataFrame) -> DataFrame:
-    """Per category: counts, exact medians, mean comments and total views."""
+    """Per category: counts, exact medians, mean comments and total views.
+
+    The three measures are unpivoted into (category, measure, value) rows so
+    one distributed sort yields all three medians.
+    """
+    measures = ["views", "likes_ratio", "dislikes_ratio"]
     base = videos.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_videos"),
         F.avg("comment_count").alias("mean_comment_count"),
         F.sum("views").alias("total_views"),
     )
-    slim = videos.select("category", "views", "likes_ratio", "dislikes_ratio")
-    for measure in ("views", "likes_ratio", "dislikes_ratio"):
-        med = exact_medians(slim, ["category"], measure, f"median_{measure}")
-        base = base.join(med, "category", "left")
-    return base.select("category", "n_videos", "median_views", "median_likes_ratio",
-                       "median_dislikes_ratio", "mean_comment_count", "total_views")
+    long = videos.select(
+        "category",
+        F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
+        ])),
+    )
+    med = exact_medians(long, ["category", "measure"], "value", "median")
+    wide = med.groupBy("category").pivot("measure", measures).agg(F.first("median"))
+    return base.join(wide, "category", "left").select(
+        "category", "n_videos",
+        F.col("views").alias("median_views"),
+        F.col("likes_ratio").alias("median_likes_ratio"),
+        F.col("dislikes_ratio").alias("median_dislikes_ratio"),
+        "mean_comment_count", "total_views",
+    )
 
 
 def engagement_outliers(videos: DataFrame, threshold: float = 3.5) -> DataFrame:
