@@ -381,5 +381,102 @@ SELECT column_name, data_type, n_rows, n_non_null FROM (
 }
 
 
+_RAW_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in [
+    "ingest_ts", "video_id", "country", "source_file", "trending_date", "title", "channel_title",
+    "category_id", "publish_time", "tags", "views", "likes", "dislikes", "comment_count",
+    "thumbnail_link", "comments_disabled", "ratings_disabled", "video_error_or_removed", "description",
+])
+
+_TRENDING_OK = ("regexp_full_match({c}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{2}}') "
+                "AND try_strptime('20' || {c}, '%Y.%d.%m') IS NOT NULL")
+_PUBLISH_OK = ("regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+               "(\\.[0-9]+)?Z?') AND try_cast(regexp_replace({c}, 'Z$', '') AS TIMESTAMP) IS NOT NULL")
+_MEASURE_OK = ("(regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+               "AND isfinite(try_cast({c} AS DOUBLE)))")
+
+QUERIES.update({
+    "earliest_arrived_snapshot": f"SELECT * FROM trending_snapshots ORDER BY {_RAW_ORDER} LIMIT 1",
+    "validate_snapshots": _with(LOOKUP, """,
+known AS (SELECT DISTINCT country, category_id FROM lookup WHERE category IS NOT NULL),
+checked AS (
+  SELECT r.video_id, r.country, r.source_file, r.ingest_ts, [
+    CASE WHEN r.video_id IS NULL OR r.trending_date IS NULL OR r.title IS NULL OR r.channel_title IS NULL
+           OR r.category_id IS NULL OR r.publish_time IS NULL OR r.tags IS NULL OR r.views IS NULL
+           OR r.likes IS NULL OR r.dislikes IS NULL OR r.comment_count IS NULL OR r.thumbnail_link IS NULL
+         THEN 'missing_field' END,
+    CASE WHEN r.category_id IS NOT NULL AND k.category_id IS NULL THEN 'unknown_category' END,
+    CASE WHEN r.trending_date IS NOT NULL AND NOT (""" + _TRENDING_OK.format(c="r.trending_date") + """)
+         THEN 'bad_trending_date' END,
+    CASE WHEN r.publish_time IS NOT NULL AND NOT (""" + _PUBLISH_OK.format(c="r.publish_time") + """)
+         THEN 'bad_publish_time' END,
+    CASE WHEN """ + " OR ".join(f"(r.{c} IS NOT NULL AND NOT coalesce({_MEASURE_OK.format(c='r.' + c)}, false))"
+                                for c in ["views", "likes", "dislikes", "comment_count"]) + """
+         THEN 'bad_measure' END] AS codes
+  FROM trending_snapshots r
+  LEFT JOIN known k ON k.country = r.country AND k.category_id = r.category_id)
+SELECT video_id, country, source_file, ingest_ts, list_filter(codes, lambda x: x IS NOT NULL) AS reasons
+FROM checked WHERE len(list_filter(codes, lambda x: x IS NOT NULL)) > 0"""),
+    "category_coverage": _with(LOOKUP, """,
+all_countries AS (SELECT list_sort(list(DISTINCT country)) AS cs FROM category_docs),
+shared AS (SELECT category FROM lookup WHERE category IS NOT NULL GROUP BY category
+           HAVING count(DISTINCT category_id) > 1)
+SELECT category_id, count(DISTINCT country) AS n_countries,
+       list_sort(coalesce(list(DISTINCT category) FILTER (WHERE category IS NOT NULL), [])) AS titles,
+       list_sort(list_filter((SELECT cs FROM all_countries), lambda c: NOT list_contains(list(DISTINCT country), c)))
+         AS countries_missing,
+       list_sort(coalesce(list(DISTINCT country) FILTER (WHERE category IS NULL), [])) AS null_title_countries,
+       coalesce(bool_or(category IN (SELECT category FROM shared)), false) AS shared_title
+FROM lookup GROUP BY category_id"""),
+    "rolling_category_share_7d": _with(VIDEOS, """,
+shares AS (SELECT country, trending_date, category, count(DISTINCT video_id) AS n_videos FROM daily GROUP BY ALL),
+span AS (SELECT country, min(trending_date) AS s, max(trending_date) AS e FROM daily GROUP BY country),
+dates AS (SELECT country, unnest(generate_series(s::TIMESTAMP, e::TIMESTAMP, INTERVAL 1 DAY))::DATE AS date
+          FROM span),
+cats AS (SELECT DISTINCT country, category FROM shares),
+slots AS (
+  SELECT d.country, d.date, c.category, sum(s.n_videos) AS slots_7d
+  FROM dates d JOIN cats c USING (country)
+  JOIN shares s ON s.country = d.country AND s.category = c.category
+    AND s.trending_date BETWEEN d.date - 6 AND d.date
+  GROUP BY ALL)
+SELECT country, date, category, slots_7d, sum(slots_7d) OVER (PARTITION BY country, date) AS total_7d,
+       slots_7d / sum(slots_7d) OVER (PARTITION BY country, date) AS share_7d
+FROM slots WHERE slots_7d > 0"""),
+    "views_growth_exponent": _with(VIDEOS, """,
+pts AS (
+  SELECT country, video_id, ln(row_number() OVER (PARTITION BY country, video_id ORDER BY trending_date)) AS x,
+         views
+  FROM daily),
+fit AS (
+  SELECT country, video_id, count(*) AS n_points, regr_slope(ln(views), x) AS exponent,
+         regr_intercept(ln(views), x) AS intercept, regr_sxy(ln(views), x) AS sxy,
+         regr_sxx(ln(views), x) AS sxx, regr_syy(ln(views), x) AS syy
+  FROM pts WHERE views > 0 GROUP BY ALL)
+SELECT country, video_id, n_points, exponent, intercept,
+       CASE WHEN syy > 0 THEN least(1.0, sxy * sxy / (sxx * syy)) END AS r2
+FROM fit WHERE n_points >= 3"""),
+    "category_distinctive_terms": _with(TERMS.replace("{source}", "videos"), """,
+counts AS (SELECT category, term, count(*) AS n FROM words GROUP BY ALL),
+totals AS (SELECT category, sum(n) AS total FROM counts GROUP BY category),
+dfs AS (SELECT term, count(*) AS df FROM counts GROUP BY term),
+scored AS (
+  SELECT c.category, c.term, (c.n / t.total) * ln((SELECT count(*) FROM totals) / d.df) AS score
+  FROM counts c JOIN totals t USING (category) JOIN dfs d USING (term))
+SELECT category, rank, term, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY score DESC, term)::INTEGER AS rank
+  FROM scored WHERE score > 0)
+WHERE rank <= 20"""),
+    "reupload_candidates": _with(VIDEOS, """,
+normed AS (
+  SELECT channel_title,
+         nfc_normalize(lower(regexp_replace(regexp_replace(title, '\\s+', ' ', 'g'), '^ | $', '', 'g')))
+           AS norm_title, video_id, publish_time
+  FROM videos)
+SELECT channel_title, norm_title, count(DISTINCT video_id) AS n_videos,
+       list_sort(list(DISTINCT video_id)) AS video_ids, min(publish_time) AS first_publish
+FROM normed GROUP BY ALL HAVING count(DISTINCT video_id) >= 2"""),
+})
+
+
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)
