@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The nineteen columns of a raw snapshot row, in delivery order.
@@ -99,3 +100,18 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType = CATEGORY_DO
     nested fields that are never used.
     """
     return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+def union_regions(frames_by_region: dict[str, DataFrame], column: str = "country") -> DataFrame:
+    """Appends per-region frames by column name, labelling each row with its region.
+
+    A column missing from some frames is null there, so exports whose
+    header layouts drifted still combine. Repeated rows are kept.
+    """
+    labelled = [df.withColumn(column, F.lit(region)) for region, df in frames_by_region.items()]
+    if not labelled:
+        raise ValueError("no frames to combine")
+    out = labelled[0]
+    for df in labelled[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
