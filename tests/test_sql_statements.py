@@ -9,7 +9,7 @@ import pytest
 
 from compare import same_rows
 from trendlens.plans import queries as Q
-from trendlens.plans.reference_sql import QUERIES
+from trendlens.plans.sql_statements import QUERIES
 
 TABLES = ["trending_snapshots", "category_docs", "stop_terms", "export_lines"]
 
@@ -23,7 +23,7 @@ def duck(data_dir: str, sql: str) -> list:
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_sql_statement(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     got = getattr(Q, name)(spark, data_dir)
     want = duck(data_dir, QUERIES[name])
