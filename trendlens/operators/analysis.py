@@ -22,35 +22,48 @@ ENGAGEMENT_MEASURES = ["views", "likes", "dislikes", "comment_count", "likes_rat
 DISPLAY_COLUMNS = ["thumbnail_link", "title", "views", "likes_ratio", "dislikes_ratio", "category"]
 
 
-def _pearson(x: str, y: str) -> Column:
-    """Pearson r over rows where both are non-null; null if constant or fewer than two."""
-    if x == y:
-        return F.when(F.regr_sxx(F.col(y), F.col(x)) > 0, F.lit(1.0))
-    r = F.try_divide(
-        F.regr_sxy(F.col(y), F.col(x)),
-        F.sqrt(F.regr_sxx(F.col(y), F.col(x)) * F.regr_syy(F.col(y), F.col(x))),
-    )
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-
-
 def correlation_matrix(df: DataFrame, columns: list[str] = ENGAGEMENT_MEASURES,
                        group_by: list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair of `columns`, nulls skipped pair by pair.
 
-    One aggregation computes the upper triangle (with the diagonal); the
-    lower triangle is its mirror, so r(x, y) = r(y, x) exactly. With
-    `group_by`, one matrix per group.
+    Each row is unpivoted into one (pair, x, y) row per unordered pair, and
+    one groupBy computes the co-moments with `regr_sxy`, `regr_sxx` and
+    `regr_syy` (numerically stable, over rows where both values are present),
+    partially aggregated in every task. Three small aggregates keep the
+    generated code compact, where one aggregate per pair would not. r is
+    null for fewer than two rows or a constant column; the mirrored half
+    reuses the computed half, so r(x, y) = r(y, x) exactly. With `group_by`,
+    one matrix per group; without it, all pairs are returned even for an
+    empty input.
     """
     keys = group_by or []
     pairs = list(combinations_with_replacement(columns, 2))
-    aggs = [_pearson(x, y).alias(f"r{i}") for i, (x, y) in enumerate(pairs)]
-    agg = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    cells = []
-    for i, (x, y) in enumerate(pairs):
-        cells.append(F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), F.col(f"r{i}").alias("r")))
-        if x != y:
-            cells.append(F.struct(F.lit(y).alias("col_x"), F.lit(x).alias("col_y"), F.col(f"r{i}").alias("r")))
-    return agg.select(*keys, F.inline(F.array(*cells)))
+    unpivoted = df.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_pair"), F.col(x).cast("double").alias("_x"),
+                 F.col(y).cast("double").alias("_y"))
+        for i, (x, y) in enumerate(pairs)
+    ])))
+    moments = unpivoted.groupBy(*keys, "_pair").agg(
+        F.regr_sxy("_y", "_x").alias("_sxy"),
+        F.regr_sxx("_y", "_x").alias("_sxx"),
+        F.regr_syy("_y", "_x").alias("_syy"),
+    )
+    spark = df.sparkSession
+    cells = spark.createDataFrame(
+        [(i, x, y, x == y) for i, (x, y) in enumerate(pairs)]
+        + [(i, y, x, False) for i, (x, y) in enumerate(pairs) if x != y],
+        "_pair int, col_x string, col_y string, _diag boolean",
+    )
+    r = F.when(
+        F.col("_diag"), F.when(F.col("_sxx") > 0, F.lit(1.0))
+    ).otherwise(F.least(F.greatest(
+        F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))), F.lit(-1.0)
+    ), F.lit(1.0)))
+    if keys:
+        joined = moments.join(F.broadcast(cells), "_pair")
+    else:
+        joined = cells.join(F.broadcast(moments), "_pair", "left")
+    return joined.select(*keys, "col_x", "col_y", r.alias("r"))
 
 
 def count_by(df: DataFrame, keys: list[str], name: str = "n_videos") -> DataFrame:

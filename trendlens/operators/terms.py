@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.text import MIN_TERM_LENGTH, letter_runs, tag_words
 from trendlens.operators.dimension import broadcast_if_bounded
+from trendlens.sources.storage import cut_lineage
 
 
 def stop_word_set(stop_terms: DataFrame) -> DataFrame:
@@ -80,7 +81,9 @@ def tag_pair_counts(videos: DataFrame, stop_terms: DataFrame, min_videos: int =
     video's own (bounded) word set with array functions and counted with a
     partially aggregated `groupBy`.
     """
-    occ = video_terms(videos, ["video_id"], stop_terms).distinct()
+    # The distinct (video, word) set feeds both the word filter and the pairs,
+    # so it is checkpointed once instead of rebuilding the video table twice.
+    occ = cut_lineage(video_terms(videos, ["video_id"], stop_terms).distinct())
     frequent = (
         occ.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
         .where(F.col("df") >= min_videos).select("term")
@@ -108,7 +111,8 @@ def category_distinctive_terms(videos: DataFrame, stop_terms: DataFrame, k: int
     ln(C / df) with df the number of categories using the term and C the
     number of categories with any word. Terms with score 0 are left out.
     """
-    counts = term_frequencies(video_terms(videos, ["category"], stop_terms), ["category"])
+    # Per-category counts are read three times below; checkpoint them once.
+    counts = cut_lineage(term_frequencies(video_terms(videos, ["category"], stop_terms), ["category"]))
     totals = counts.groupBy("category").agg(F.sum("n").alias("total"))
     dfs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_categories = totals.select(F.count(F.lit(1))).scalar()
