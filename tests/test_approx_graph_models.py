@@ -215,3 +215,31 @@ def test_results_ignore_partitioning(spark, tables):
     prepared, videos, _ = tables
     shuffled = build_video_table(prepared.repartition(13, "title"))
     assert same_rows(shuffled.collect(), videos.collect())[0]
+
+
+_LATIN = [(0x0000, 0x024F), (0x0250, 0x02AF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF),
+          (0xAB30, 0xAB6F)]
+
+
+def _non_latin(title: str) -> bool:
+    return any(regex.match(r"\p{L}", ch) and not any(a <= ord(ch) <= b for a, b in _LATIN)
+               for ch in title)
+
+
+def _all_upper(title: str) -> bool:
+    letters = [ch for ch in title if regex.match(r"\p{L}", ch)]
+    return bool(letters) and not any(regex.match(r"\p{Ll}", ch) for ch in letters)
+
+
+def test_title_script_share(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    rows = Q.country_latest_videos(spark, d).select("country", "title").collect()
+    want = {}
+    for r in rows:
+        n, nl, up = want.get(r.country, (0, 0, 0))
+        want[r.country] = (n + 1, nl + _non_latin(r.title), up + _all_upper(r.title))
+    got = {r.country: r for r in Q.title_script_share(spark, d).collect()}
+    assert set(got) == set(want)
+    for c, (n, nl, up) in want.items():
+        assert (got[c].n_videos, got[c].n_non_latin, got[c].n_upper_titles) == (n, nl, up)
+        assert got[c].share == pytest.approx(nl / n)
