@@ -67,11 +67,13 @@ def _version_path(store: str, batch_date) -> str:
 def upsert_video_table(raw: DataFrame, lookup: DataFrame, store: str) -> DataFrame:
     """Merges the raw rows, one load date at a time, into the video table kept in `store`.
 
-    The raw rows are prepared once and staged under `store/staged`,
-    partitioned by load date, so each batch (the rows loaded on one date, in
-    date order) is read by partition pruning. A batch is merged with the
-    stored table by the video table's ordering (a row replaces the stored
-    one only if it comes first), the result is written as a new version
+    Rows loaded after the last applied batch are prepared once and staged
+    under `store/staged`, partitioned by load date (replacing only those
+    partitions), so each batch (the rows loaded on one date, in date order)
+    is read by partition pruning and a daily run touches only new loads. A
+    batch is merged with the stored table by the video table's ordering (a
+    row replaces the stored one only if it comes first), the result is
+    written as a new version
     folder, and only then is the batch date appended to the log
     `store/applied`. A batch found in the log is never applied again; a
     batch interrupted before its log entry is recomputed from the previous
@@ -84,11 +86,20 @@ def upsert_video_table(raw: DataFrame, lookup: DataFrame, store: str) -> DataFra
     log_path = os.path.join(store, "applied")
     staged_path = os.path.join(store, "staged")
     applied = _applied_batches(spark, log_path)
-    staged_rows = prepare_snapshots(raw, lookup, extra=[F.to_date("ingest_ts").alias("batch_date")])
-    staged_rows.write.mode("overwrite").partitionBy("batch_date").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    dates = [r[0] for r in staged.select("batch_date").distinct().orderBy("batch_date").collect()
-             if r[0] is not None]
+    pending = raw
+    if applied:
+        # Only rows loaded after the last applied batch are staged again; the
+        # load-time predicate reaches the Parquet scan.
+        after = F.lit(applied[-1]).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+        pending = raw.where(F.col("ingest_ts") >= after)
+    staged_rows = prepare_snapshots(pending, lookup, extra=[F.to_date("ingest_ts").alias("batch_date")])
+    (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_date").parquet(staged_path))
+    staged = spark.read.schema(staged_rows.schema).parquet(staged_path)
+    new_dates = staged.select("batch_date").distinct()
+    if applied:
+        new_dates = new_dates.where(F.col("batch_date") > F.lit(applied[-1]))
+    dates = [r[0] for r in new_dates.orderBy("batch_date").collect() if r[0] is not None]
     current = spark.read.parquet(_version_path(store, applied[-1])) if applied else None
     for d in dates:
         if applied and d <= applied[-1]:
