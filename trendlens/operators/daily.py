@@ -348,3 +348,53 @@ def republished_videos(prepared: DataFrame) -> DataFrame:
         "video_id", "n_publish_times", "first_publish", "last_publish",
         spread.alias("spread_hours"), "n_rows",
     )
+
+
+def channel_country_reach(daily: DataFrame) -> DataFrame:
+    """Per channel title: its trending videos, the countries they reached, and when.
+
+    Columns: channel_title (exact text), n_videos (distinct video ids),
+    n_countries, countries (sorted), first_trending, last_trending, and
+    n_video_days (daily snapshots of its videos over all countries). The
+    distinct count is partially aggregated per (channel, video), so a
+    channel with a huge catalogue is combined map-side.
+    """
+    return daily.groupBy("channel_title").agg(
+        F.count_distinct("video_id").alias("n_videos"),
+        F.array_sort(F.collect_set("country")).alias("countries"),
+        F.min("trending_date").alias("first_trending"),
+        F.max("trending_date").alias("last_trending"),
+        F.count(F.lit(1)).alias("n_video_days"),
+    ).select(
+        "channel_title", "n_videos", F.size("countries").cast("bigint").alias("n_countries"),
+        "countries", "first_trending", "last_trending", "n_video_days",
+    )
+
+
+def category_trend_spread(videos: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per category title of the video table: how far its videos spread across countries.
+
+    Columns: category, n_videos, n_multi_country (videos trending in two or
+    more countries), share_multi_country, mean_countries (countries per
+    video), mean_spread_days (over multi-country videos: days from the
+    first country's first trending day to the last country's). Videos
+    without a dated snapshot count with zero countries.
+    """
+    firsts = first_trending_dates(daily)
+    per_video = firsts.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.datediff(F.max("first_date"), F.min("first_date")).alias("_spread"),
+    )
+    joined = videos.select("video_id", "category").join(per_video, "video_id", "left")
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    multi = n >= 2
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_videos"),
+        F.count(F.when(multi, F.lit(1))).alias("n_multi_country"),
+        F.avg(n.cast("double")).alias("mean_countries"),
+        F.avg(F.when(multi, F.col("_spread").cast("double"))).alias("mean_spread_days"),
+    ).select(
+        "category", "n_videos", "n_multi_country",
+        (F.col("n_multi_country") / F.col("n_videos")).alias("share_multi_country"),
+        "mean_countries", "mean_spread_days",
+    )

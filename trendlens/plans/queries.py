@@ -387,3 +387,14 @@ def trend_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.tag_topics(I.videos(spark, data_dir), I.stops(spark, data_dir))
+
+
+# Reach across countries, by channel and by category.
+
+def channel_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.channel_country_reach(I.daily(spark, data_dir))
+
+
+def category_trend_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = I.prepared(spark, data_dir)
+    return D.category_trend_spread(L.build_video_table(prepared), D.daily_snapshots(prepared))

@@ -478,5 +478,23 @@ FROM normed GROUP BY ALL HAVING count(DISTINCT video_id) >= 2"""),
 })
 
 
+QUERIES.update({
+    "channel_country_reach": _with(VIDEOS, """
+SELECT channel_title, count(DISTINCT video_id) AS n_videos, count(DISTINCT country) AS n_countries,
+       list_sort(list(DISTINCT country)) AS countries, min(trending_date) AS first_trending,
+       max(trending_date) AS last_trending, count(*) AS n_video_days
+FROM daily GROUP BY channel_title"""),
+    "category_trend_spread": _with(VIDEOS, """,
+firsts AS (SELECT video_id, country, min(trending_date) AS first_date FROM daily GROUP BY ALL),
+per_video AS (SELECT video_id, count(*) AS n, max(first_date) - min(first_date) AS spread
+              FROM firsts GROUP BY video_id),
+joined AS (SELECT v.category, coalesce(p.n, 0) AS n, p.spread FROM videos v LEFT JOIN per_video p USING (video_id))
+SELECT category, count(*) AS n_videos, count(*) FILTER (WHERE n >= 2) AS n_multi_country,
+       count(*) FILTER (WHERE n >= 2) / count(*) AS share_multi_country, avg(n) AS mean_countries,
+       avg(spread) FILTER (WHERE n >= 2) AS mean_spread_days
+FROM joined GROUP BY category"""),
+})
+
+
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)
