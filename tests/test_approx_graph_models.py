@@ -243,3 +243,13 @@ def test_title_script_share(spark, data_root):
     for c, (n, nl, up) in want.items():
         assert (got[c].n_videos, got[c].n_non_latin, got[c].n_upper_titles) == (n, nl, up)
         assert got[c].share == pytest.approx(nl / n)
+
+
+def test_cluster_settings_scale_with_input():
+    from trendlens.plans.settings import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, total_cores=8)
+    big = cluster_settings(100 * 1024**4, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

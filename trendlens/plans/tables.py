@@ -27,9 +27,15 @@ from trendlens.operators.prepare import PREPARED_COLUMNS, completeness_counts, p
 from trendlens.sources.storage import output_root, write_result
 
 
+# Bumped whenever the layout of a stored table or stream state changes, so a
+# store written by an older layout is never resumed.
+STORE_LAYOUT = 2
+
+
 def input_store(spark: SparkSession, name: str, data_dir: str, root: str | None = None) -> str:
     """A folder for job `name` over input `data_dir`, stable across reruns of the same input."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    key = f"{STORE_LAYOUT}:{os.path.abspath(data_dir)}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return os.path.join(output_root(spark, root), name, tag)
 
 
