@@ -496,5 +496,15 @@ FROM joined GROUP BY category"""),
 })
 
 
-def all_queries() -> dict[str, str]:
-    return dict(QUERIES)
+# Statements whose floating-point results agree with the Spark jobs to about
+# 1e-15 relative error but not bit for bit, because sums and co-moments are
+# accumulated in a different order.
+ORDER_SENSITIVE = {
+    "category_distinctive_terms", "channel_summary", "country_engagement_correlation",
+    "engagement_correlation", "views_growth_exponent",
+}
+
+
+def all_queries(bit_exact_only: bool = False) -> dict[str, str]:
+    """The statements; with `bit_exact_only`, those whose results match the jobs bit for bit."""
+    return {k: v for k, v in QUERIES.items() if not (bit_exact_only and k in ORDER_SENSITIVE)}
