@@ -434,12 +434,12 @@ dates AS (SELECT country, unnest(generate_series(s::TIMESTAMP, e::TIMESTAMP, INT
           FROM span),
 cats AS (SELECT DISTINCT country, category FROM shares),
 slots AS (
-  SELECT d.country, d.date, c.category, sum(s.n_videos) AS slots_7d
+  SELECT d.country, d.date, c.category, sum(s.n_videos)::BIGINT AS slots_7d
   FROM dates d JOIN cats c USING (country)
   JOIN shares s ON s.country = d.country AND s.category = c.category
     AND s.trending_date BETWEEN d.date - 6 AND d.date
   GROUP BY ALL)
-SELECT country, date, category, slots_7d, sum(slots_7d) OVER (PARTITION BY country, date) AS total_7d,
+SELECT country, date, category, slots_7d, sum(slots_7d) OVER (PARTITION BY country, date)::BIGINT AS total_7d,
        slots_7d / sum(slots_7d) OVER (PARTITION BY country, date) AS share_7d
 FROM slots WHERE slots_7d > 0"""),
     "views_growth_exponent": _with(VIDEOS, """,
