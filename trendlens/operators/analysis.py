@@ -54,11 +54,10 @@ def correlation_matrix(df: DataFrame, columns: list[str] = ENGAGEMENT_MEASURES,
         + [(i, y, x, False) for i, (x, y) in enumerate(pairs) if x != y],
         "_pair int, col_x string, col_y string, _diag boolean",
     )
-    r = F.when(
-        F.col("_diag"), F.when(F.col("_sxx") > 0, F.lit(1.0))
-    ).otherwise(F.least(F.greatest(
-        F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))), F.lit(-1.0)
-    ), F.lit(1.0)))
+    raw_r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
+    # Clamp rounding overshoot into [-1, 1]; greatest/least would turn a null into a bound.
+    clamped = F.when(raw_r.isNotNull(), F.least(F.greatest(raw_r, F.lit(-1.0)), F.lit(1.0)))
+    r = F.when(F.col("_diag"), F.when(F.col("_sxx") > 0, F.lit(1.0))).otherwise(clamped)
     if keys:
         joined = moments.join(F.broadcast(cells), "_pair")
     else:

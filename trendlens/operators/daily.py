@@ -331,7 +331,7 @@ def views_growth_exponent(gains: DataFrame, min_points: int = 3) -> DataFrame:
     r2 = F.try_divide(F.col("_sxy") * F.col("_sxy"), F.col("_sxx") * F.col("_syy"))
     return fit.select(
         "country", "video_id", "n_points", "exponent", "intercept",
-        F.when(F.col("_syy") > 0, F.least(r2, F.lit(1.0))).alias("r2"),
+        F.when((F.col("_syy") > 0) & r2.isNotNull(), F.least(r2, F.lit(1.0))).alias("r2"),
     )
 
 

@@ -140,7 +140,7 @@ def _correlation(source: str, keys: list[str]) -> str:
             r = f"corr({y}, {x})" if x != y else f"CASE WHEN var_pop({x}) > 0 THEN 1.0 END"
             parts.append(
                 f"SELECT {key_cols}'{x}' AS col_x, '{y}' AS col_y, "
-                f"CASE WHEN isnan({r}) THEN NULL ELSE greatest(-1.0, least(1.0, {r})) END AS r "
+                f"CASE WHEN {r} IS NULL OR isnan({r}) THEN NULL ELSE greatest(-1.0, least(1.0, {r})) END AS r "
                 f"FROM {source}{group}"
             )
     return "\nUNION ALL\n".join(parts)
@@ -453,7 +453,7 @@ fit AS (
          regr_sxx(ln(views), x) AS sxx, regr_syy(ln(views), x) AS syy
   FROM pts WHERE views > 0 GROUP BY ALL)
 SELECT country, video_id, n_points, exponent, intercept,
-       CASE WHEN syy > 0 THEN least(1.0, sxy * sxy / (sxx * syy)) END AS r2
+       CASE WHEN syy > 0 AND sxx > 0 THEN least(1.0, sxy * sxy / (sxx * syy)) END AS r2
 FROM fit WHERE n_points >= 3"""),
     "category_distinctive_terms": _with(TERMS.replace("{source}", "videos"), """,
 counts AS (SELECT category, term, count(*) AS n FROM words GROUP BY ALL),
