@@ -692,7 +692,7 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_partitioned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared snapshots written partitioned by country and trending day."""
-    path = TB.input_store(spark, "partitioned_snapshots", data_dir)
+    path = result_path(spark, "partitioned_snapshots")
     return TB.write_partitioned_snapshots(I.prepared(spark, data_dir), path)
 
 
@@ -704,7 +704,7 @@ def upsert_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis, each result written under its name."""
-    root = TB.input_store(spark, "trending_report", data_dir)
+    root = result_path(spark, "trending_report")
     return TB.run_trending_report(I.raw(spark, data_dir), I.lookup(spark, data_dir),
                                   I.stops(spark, data_dir), root)
 

@@ -1,11 +1,13 @@
 """Jobs that maintain stored tables: partitioned snapshots, the incremental
 video table, and the end-to-end report.
 
-All of them are safe to rerun. Writes replace what they cover (whole tables,
-or with dynamic partition overwrite only the partitions present in the new
-data), and the incremental job records each applied batch after its table
-version is complete, so a stop at any point is resumed by redoing at most
-the batch that was in progress.
+All of them are safe to rerun and never remove what another run wrote. A
+rerun within the same application replaces what the first attempt wrote
+(for partitioned tables, only the partitions present in the new data). The
+incremental job writes each table version to a folder of its own run and
+records the batch and that folder in its log once the version is complete,
+so a stop at any point is resumed by redoing at most the batch that was in
+progress; an interrupted attempt's folder is left unreferenced.
 """
 
 from __future__ import annotations
@@ -24,100 +26,103 @@ from trendlens.operators.latest import (
     VIDEO_COLUMNS, add_publish_parts, build_video_table, latest_per_key,
 )
 from trendlens.operators.prepare import PREPARED_COLUMNS, completeness_counts, prepare_snapshots
-from trendlens.sources.storage import output_root, write_result
+from trendlens.sources.storage import mark_written, run_id, save_mode, store_root, write_result
 
 
 # Bumped whenever the layout of a stored table or stream state changes, so a
 # store written by an older layout is never resumed.
-STORE_LAYOUT = 2
+STORE_LAYOUT = 3
 
 
 def input_store(spark: SparkSession, name: str, data_dir: str, root: str | None = None) -> str:
     """A folder for job `name` over input `data_dir`, stable across reruns of the same input."""
     key = f"{STORE_LAYOUT}:{os.path.abspath(data_dir)}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return os.path.join(output_root(spark, root), name, tag)
+    return os.path.join(store_root(spark, root), name, tag)
 
 
 def write_partitioned_snapshots(prepared: DataFrame, path: str) -> DataFrame:
     """Writes prepared rows partitioned by country and trending_date; returns rows per partition.
 
-    Dynamic partition overwrite replaces exactly the partitions present in
-    `prepared`, so a rerun leaves the same table and never doubles rows;
-    rows without a trending date go to the default (null) partition.
+    `path` must be new or written earlier by this application; a rerun then
+    replaces exactly the partitions present in `prepared` (dynamic partition
+    overwrite), so it leaves the same table and never doubles rows. Rows
+    without a trending date go to the default (null) partition.
     """
+    spark = prepared.sparkSession
     rows = prepared.select(*PREPARED_COLUMNS)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.write.mode(save_mode(spark, path)).option("partitionOverwriteMode", "dynamic")
      .partitionBy("country", "trending_date").parquet(path))
+    mark_written(spark, path)
     return rows.groupBy("country", "trending_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType())])
+_LOG_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()),
+                           T.StructField("version_path", T.StringType())])
 
 
 def _applied_batches(spark: SparkSession, log_path: str) -> list:
-    """Batch dates recorded in the log, oldest first; none before the first batch."""
+    """(batch date, version folder) recorded in the log, oldest first; none before the first batch."""
     try:
         rows = spark.read.schema(_LOG_SCHEMA).parquet(log_path).distinct().collect()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return []
         raise
-    return sorted(r["batch_date"] for r in rows)
+    return sorted((r["batch_date"], r["version_path"]) for r in rows)
 
 
-def _version_path(store: str, batch_date) -> str:
-    return os.path.join(store, "versions", f"batch_date={batch_date.isoformat()}")
+def _version_path(spark: SparkSession, store: str, batch_date) -> str:
+    return os.path.join(store, "versions", f"batch_date={batch_date.isoformat()}", f"run={run_id(spark)}")
 
 
 def upsert_video_table(raw: DataFrame, lookup: DataFrame, store: str) -> DataFrame:
     """Merges the raw rows, one load date at a time, into the video table kept in `store`.
 
     Rows loaded after the last applied batch are prepared once and staged
-    under `store/staged`, partitioned by load date (replacing only those
-    partitions), so each batch (the rows loaded on one date, in date order)
-    is read by partition pruning and a daily run touches only new loads. A
-    batch is merged with the stored table by the video table's ordering (a
-    row replaces the stored one only if it comes first), the result is
-    written as a new version
-    folder, and only then is the batch date appended to the log
-    `store/applied`. A batch found in the log is never applied again; a
-    batch interrupted before its log entry is recomputed from the previous
-    version. Readers always see the last complete version.
+    under this run's folder in `store/staged`, partitioned by load date, so
+    each batch (the rows loaded on one date, in date order) is read by
+    partition pruning and a daily run touches only new loads. A batch is
+    merged with the stored table by the video table's ordering (a row
+    replaces the stored one only if it comes first), the result is written
+    as a new version folder of this run, and only then are the batch date
+    and that folder appended to the log `store/applied`. A batch found in
+    the log is never applied again; a batch interrupted before its log entry
+    is recomputed from the previous version. Readers always see the last
+    complete version.
 
     The batch dates (one per calendar day) are the only values brought to
     the driver.
     """
     spark = raw.sparkSession
     log_path = os.path.join(store, "applied")
-    staged_path = os.path.join(store, "staged")
+    staged_path = os.path.join(store, "staged", f"run={run_id(spark)}")
     applied = _applied_batches(spark, log_path)
+    last_date = applied[-1][0] if applied else None
     pending = raw
     if applied:
         # Only rows loaded after the last applied batch are staged again; the
         # load-time predicate reaches the Parquet scan.
-        after = F.lit(applied[-1]).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+        after = F.lit(last_date).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
         pending = raw.where(F.col("ingest_ts") >= after)
     staged_rows = prepare_snapshots(pending, lookup, extra=[F.to_date("ingest_ts").alias("batch_date")])
-    (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").parquet(staged_path))
+    staged_rows.write.mode(save_mode(spark, staged_path)).partitionBy("batch_date").parquet(staged_path)
+    mark_written(spark, staged_path)
     staged = spark.read.schema(staged_rows.schema).parquet(staged_path)
     new_dates = staged.select("batch_date").distinct()
     if applied:
-        new_dates = new_dates.where(F.col("batch_date") > F.lit(applied[-1]))
+        new_dates = new_dates.where(F.col("batch_date") > F.lit(last_date))
     dates = [r[0] for r in new_dates.orderBy("batch_date").collect() if r[0] is not None]
-    current = spark.read.parquet(_version_path(store, applied[-1])) if applied else None
+    current = spark.read.parquet(applied[-1][1]) if applied else None
     for d in dates:
-        if applied and d <= applied[-1]:
-            continue
         incoming = staged.where(F.col("batch_date") == F.lit(d)).select(*PREPARED_COLUMNS)
         merged = incoming if current is None else incoming.unionByName(
             current.select(*PREPARED_COLUMNS)
         )
         table = add_publish_parts(latest_per_key(merged, ["video_id"])).select(*VIDEO_COLUMNS)
-        current = write_result(table, _version_path(store, d))
-        spark.createDataFrame([(d,)], _LOG_SCHEMA).write.mode("append").parquet(log_path)
-        applied.append(d)
+        version = _version_path(spark, store, d)
+        current = write_result(table, version)
+        spark.createDataFrame([(d, version)], _LOG_SCHEMA).write.mode("append").parquet(log_path)
     if current is None:
         return build_video_table(staged.select(*PREPARED_COLUMNS))
     return current
@@ -137,7 +142,8 @@ def run_trending_report(raw: DataFrame, lookup: DataFrame, stop_terms: DataFrame
 
     The prepared snapshots and the video table are written first and every
     later result reads the stored video table, so the raw data is prepared
-    once. Each write overwrites. Returns (result, n_rows) per result.
+    once. `root` must be new or written earlier by this application.
+    Returns (result, n_rows) per result.
     """
     spark = raw.sparkSession
 

@@ -6,6 +6,11 @@ cluster shares for checkpoints), so executors on any machine can read what
 another stage wrote. Only a local-mode session without that setting (a
 laptop or a test) gets a fresh folder of its own; on a cluster the setting
 is required, since a machine-local folder would not be shared.
+
+Writes never remove what an earlier run or another program left: each
+application writes its results under a folder named after its application
+id, and a path is overwritten only if this application wrote it before
+(a rerun of the same step). Any other existing path makes the write fail.
 """
 
 from __future__ import annotations
@@ -34,28 +39,55 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def output_root(spark: SparkSession, path: str | None = None) -> str:
-    """The folder that holds result tables: `path`, or one under the shared folder."""
+# Paths written by this process, per application id.
+_WRITTEN: set[tuple[str, str]] = set()
+
+
+def run_id(spark: SparkSession) -> str:
+    """A folder-safe name for this application's run."""
+    return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in spark.sparkContext.applicationId)
+
+
+def store_root(spark: SparkSession, path: str | None = None) -> str:
+    """The folder for stores kept across runs: `path`, or one under the shared folder."""
     if path:
         return path
     return os.path.join(shared_dir(spark), OUTPUT_SUBDIR)
 
 
+def output_root(spark: SparkSession, path: str | None = None) -> str:
+    """The folder for this run's result tables: `path`, or this run's folder under the shared one."""
+    if path:
+        return path
+    return os.path.join(shared_dir(spark), OUTPUT_SUBDIR, "runs", run_id(spark))
+
+
+def save_mode(spark: SparkSession, path: str) -> str:
+    """"overwrite" for a path this run wrote before, else "errorifexists"."""
+    return "overwrite" if (run_id(spark), os.path.abspath(path)) in _WRITTEN else "errorifexists"
+
+
+def mark_written(spark: SparkSession, path: str) -> None:
+    _WRITTEN.add((run_id(spark), os.path.abspath(path)))
+
+
 def result_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return os.path.join(output_root(spark, root), name)
 
 
 def write_result(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes `df` to `path`, replacing what a previous run left there.
+    """Writes `df` to `path`, a new path or one this run wrote before.
 
     Returns the written table read back, so later steps start from stored
     files instead of recomputing the lineage.
     """
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    writer = df.write.mode(save_mode(spark, path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    mark_written(spark, path)
+    return spark.read.parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from trendlens.operators.latest import VIDEO_COLUMNS, add_publish_parts, latest_
 from trendlens.operators.prepare import PREPARED_COLUMNS, prepare_snapshots
 from trendlens.operators.terms import term_frequencies, video_terms
 from trendlens.sources.tables import RAW_COLUMNS, RAW_SCHEMA
-from trendlens.sources.storage import write_result
+from trendlens.sources.storage import run_id, write_result
 
 # How far behind the newest trending day a row may arrive and still update
 # its day; older state is dropped.
@@ -47,43 +47,55 @@ def read_snapshot_stream(spark: SparkSession, folder: str, file_glob: str = "*.p
     return reader.parquet(folder)
 
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
+                           T.StructField("run", T.StringType())])
 
 
 class VersionedStore:
-    """Named tables kept as one folder per committed micro-batch, plus a commit log."""
+    """Named tables kept as one folder per committed micro-batch, plus a commit log.
+
+    Each version folder carries the id of the run that wrote it, and the log
+    records that run with the batch id, so a batch replayed by a later run
+    writes beside an interrupted attempt instead of removing it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.log_path = os.path.join(root, "_commits")
 
-    def last(self) -> int | None:
+    def _commits(self) -> list[tuple[int, str]]:
+        """(batch id, run) of every commit; one row per micro-batch, so small."""
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).agg(
-                F.max("batch_id")
-            ).first()[0]
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).distinct().collect()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
-                return None
+                return []
             raise
+        return sorted((r["batch_id"], r["run"]) for r in rows)
 
-    def _path(self, table: str, batch_id: int) -> str:
-        return os.path.join(self.root, table, f"batch_id={batch_id}")
+    def last(self) -> int | None:
+        commits = self._commits()
+        return commits[-1][0] if commits else None
+
+    def _path(self, table: str, batch_id: int, run: str) -> str:
+        return os.path.join(self.root, table, f"batch_id={batch_id}", f"run={run}")
 
     def read(self, table: str, batch_id: int | None = None) -> DataFrame | None:
-        version = self.last() if batch_id is None else batch_id
-        if version is None:
+        commits = self._commits()
+        if batch_id is not None:
+            commits = [c for c in commits if c[0] == batch_id]
+        if not commits:
             return None
-        return self.spark.read.parquet(self._path(table, version))
+        return self.spark.read.parquet(self._path(table, *commits[-1]))
 
     def write(self, table: str, batch_id: int, df: DataFrame) -> DataFrame:
-        return write_result(df, self._path(table, batch_id))
+        return write_result(df, self._path(table, batch_id, run_id(self.spark)))
 
     def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], _LOG_SCHEMA).write.mode("append").parquet(
-            self.log_path
-        )
+        self.spark.createDataFrame([(batch_id, run_id(self.spark))], _LOG_SCHEMA).write.mode(
+            "append"
+        ).parquet(self.log_path)
 
 
 def upsert_by_key(current: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
