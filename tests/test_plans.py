@@ -93,3 +93,47 @@ def test_constant_column_gives_null_correlations(spark):
     assert cells[("dislikes_ratio", "dislikes_ratio")] is None
     assert cells[("likes", "comment_count")] == pytest.approx(1.0)
     assert cells[("likes", "likes")] == 1.0
+
+
+def test_channel_streaks_against_brute_force(spark):
+    import datetime as dt
+    from trendlens.operators.daily import channel_trending_streaks
+    d = dt.date(2018, 1, 1)
+    # Made-up daily rows: a gap ends a run, two videos on one day count once as a day,
+    # a null channel is its own channel, and the same days in another country form their own runs.
+    rows = [("A", "US", "v1", 0), ("A", "US", "v2", 0), ("A", "US", "v1", 1), ("A", "US", "v3", 3),
+            ("A", "US", "v3", 4), ("A", "GB", "v1", 0), (None, "US", "v9", 5), (None, "US", "v8", 6),
+            ("B", "US", "v4", 10)]
+    daily = spark.createDataFrame(
+        [(c, k, v, d + dt.timedelta(days=o)) for c, k, v, o in rows],
+        "channel_title string, country string, video_id string, trending_date date")
+    got = channel_trending_streaks(daily).collect()
+
+    days: dict = {}
+    for c, k, _, o in rows:
+        days.setdefault((c, k), {}).setdefault(o, 0)
+        days[(c, k)][o] += 1
+    want = []
+    for (c, k), per_day in days.items():
+        offs = sorted(per_day)
+        runs, cur = [], [offs[0]]
+        for o in offs[1:]:
+            if o == cur[-1] + 1:
+                cur.append(o)
+            else:
+                runs.append(cur)
+                cur = [o]
+        runs.append(cur)
+        for i, run in enumerate(runs, 1):
+            want.append((c, k, i, d + dt.timedelta(days=run[0]), d + dt.timedelta(days=run[-1]),
+                         len(run), sum(per_day[o] for o in run)))
+    ok, msg = same_rows(got, want)
+    assert ok, msg
+
+
+def test_hour_profile_shares_sum_to_one(base):
+    _, _, _, _, videos = base
+    prof = A.category_publish_hour_profile(videos)
+    sums = prof.groupBy("category").agg(F.sum("share").alias("s"), F.sum("n_videos").alias("n")).collect()
+    assert all(r.s == pytest.approx(1.0) for r in sums)
+    assert sum(r.n for r in sums) == videos.count()

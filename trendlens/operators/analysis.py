@@ -79,6 +79,19 @@ def publish_hour_counts(videos: DataFrame) -> DataFrame:
     return count_by(videos, ["publish_hour"])
 
 
+def category_publish_hour_profile(videos: DataFrame) -> DataFrame:
+    """Per category title, the share of its videos published in each UTC hour.
+
+    One row per (category, publish_hour) held by a video; unparsed times
+    form a null-hour row, so each category's shares sum to 1. The window
+    that totals a category runs over at most 25 pre-counted rows.
+    """
+    counts = count_by(videos, ["category", "publish_hour"])
+    total = F.sum("n_videos").over(Window.partitionBy("category"))
+    return counts.select("category", "publish_hour", "n_videos",
+                         (F.col("n_videos") / total).alias("share"))
+
+
 def top_k(videos: DataFrame, metric: str, k: int = 10, columns: list[str] = DISPLAY_COLUMNS,
           rank_name: str = "rank") -> DataFrame:
     """The k rows with the largest `metric` (nulls last), ties by smaller video_id.

@@ -398,3 +398,36 @@ def category_trend_spread(videos: DataFrame, daily: DataFrame) -> DataFrame:
         (F.col("n_multi_country") / F.col("n_videos")).alias("share_multi_country"),
         "mean_countries", "mean_spread_days",
     )
+
+
+def channel_trending_streaks(daily: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a channel had a trending video in a country.
+
+    The daily snapshots are first reduced to one row per (channel title,
+    country, day) with that day's video count, so the run window holds at
+    most one row per calendar day of a channel and country, however many
+    videos a hot channel has. Within a run, date minus day index is
+    constant and labels the run. Columns: channel_title (exact text, null
+    kept as its own channel), country, streak_no (1 for the pair's earliest
+    run), start_date, end_date, n_days, and n_video_days (daily snapshots of
+    the channel's videos in the country during the run).
+    """
+    days = daily.groupBy("channel_title", "country", "trending_date").agg(
+        F.count(F.lit(1)).alias("_n"))
+    pair = Window.partitionBy("channel_title", "country")
+    labelled = days.select(
+        "channel_title", "country", "trending_date", "_n",
+        F.date_sub("trending_date", F.row_number().over(pair.orderBy("trending_date"))).alias("_run"),
+    )
+    runs = labelled.groupBy("channel_title", "country", "_run").agg(
+        F.min("trending_date").alias("start_date"),
+        F.max("trending_date").alias("end_date"),
+        F.sum("_n").alias("n_video_days"),
+    )
+    return runs.select(
+        "channel_title", "country",
+        F.row_number().over(pair.orderBy("start_date")).alias("streak_no"),
+        "start_date", "end_date",
+        (F.datediff("end_date", "start_date") + 1).alias("n_days"),
+        "n_video_days",
+    )

@@ -806,3 +806,31 @@ SELECT category, count(*) AS n_videos, count(*) FILTER (WHERE n >= 2) AS n_multi
        count(*) FILTER (WHERE n >= 2) / count(*) AS share_multi_country, avg(n) AS mean_countries,
        avg(spread) FILTER (WHERE n >= 2) AS mean_spread_days
 FROM joined GROUP BY category""")
+
+
+def channel_trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.channel_trending_streaks(I.daily(spark, data_dir))
+
+
+CHANNEL_TRENDING_STREAKS_SQL = SQ.with_ctes(SQ.VIDEOS, """,
+days AS (SELECT channel_title, country, trending_date, count(*) AS n FROM daily GROUP BY ALL),
+runs AS (
+  SELECT *, trending_date - (row_number() OVER (PARTITION BY channel_title, country
+                                                ORDER BY trending_date))::INTEGER AS run
+  FROM days),
+streaks AS (SELECT channel_title, country, min(trending_date) AS start_date, max(trending_date) AS end_date,
+                   sum(n)::BIGINT AS n_video_days
+            FROM runs GROUP BY channel_title, country, run)
+SELECT channel_title, country,
+       row_number() OVER (PARTITION BY channel_title, country ORDER BY start_date)::INTEGER AS streak_no,
+       start_date, end_date, (end_date - start_date + 1)::INTEGER AS n_days, n_video_days
+FROM streaks""")
+
+
+def category_publish_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.category_publish_hour_profile(I.videos(spark, data_dir))
+
+
+CATEGORY_PUBLISH_HOUR_PROFILE_SQL = SQ.with_ctes(SQ.VIDEOS, """
+SELECT category, publish_hour, n_videos, n_videos / sum(n_videos) OVER (PARTITION BY category) AS share
+FROM (SELECT category, publish_hour, count(*) AS n_videos FROM videos GROUP BY category, publish_hour)""")
