@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,3 +97,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder that no run has used yet, under this run's shared folder."""
+    return f"{output_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:16]}"
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Writes `df` to a new shared folder and returns it read back.
+
+    Later steps then start from stored files: losing an executor costs only
+    the tasks it ran, and a table read several times is computed once.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
