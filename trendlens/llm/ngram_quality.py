@@ -239,21 +239,21 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER
 
     good = scored.join(trusted, F.col("doc_id") == F.col("_trusted_id"), "left_semi").where("n_chars > 0")
     typical = good.groupBy("lang").agg((F.sum("logp") / F.sum("n_chars")).alias("typical"))
-    overall = good.agg((F.sum("logp") / F.sum("n_chars")).alias("overall"))
+    overall = good.agg(F.sum("logp") / F.sum("n_chars")).first()[0] or 0.0
 
     def smoothed(df: DataFrame) -> DataFrame:
         by_lang = typical.withColumnRenamed("lang", "_lang")
-        mean = F.coalesce("typical", "overall")
-        return df.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(F.broadcast(overall)).withColumn(
+        mean = F.coalesce("typical", F.lit(overall))
+        return df.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn(
             "log_perplexity", -(F.col("logp") + TYPICAL_CHARS * mean) / (F.col("n_chars") + TYPICAL_CHARS))
 
     limits = [F.percentile_approx("log_perplexity", q, 10_000) for q in (LOW_QUANTILE, HIGH_QUANTILE)]
     good = smoothed(good)
     by_lang = good.groupBy(F.col("lang").alias("_l")).agg(limits[0].alias("low"), limits[1].alias("high"))
-    of_all = good.agg(limits[0].alias("low_all"), limits[1].alias("high_all"))
-    judged = (smoothed(scored).join(by_lang, F.col("lang").eqNullSafe(F.col("_l")), "left").join(F.broadcast(of_all)))
-    low = F.coalesce("low", "low_all") - F.log1p(F.lit(MARGIN))
-    high = F.coalesce("high", "high_all") + F.log1p(F.lit(MARGIN))
+    low_all, high_all = good.agg(*limits).first()
+    judged = smoothed(scored).join(by_lang, F.col("lang").eqNullSafe(F.col("_l")), "left")
+    low = F.coalesce("low", F.lit(low_all)) - F.log1p(F.lit(MARGIN))
+    high = F.coalesce("high", F.lit(high_all)) + F.log1p(F.lit(MARGIN))
     inside = F.col("log_perplexity").between(low, high)
     return judged.select("doc_id", "lang", "n_chars", F.exp("log_perplexity").alias("perplexity"),
                          F.exp(low).alias("low"), F.exp(high).alias("high"),

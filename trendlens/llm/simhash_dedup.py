@@ -92,8 +92,12 @@ def _upper_nodes(codes: DataFrame, max_bits: int) -> Iterator[DataFrame]:
         # A level has at most (max_bits + 1) times the masks of the one above,
         # and levels end once 2 ** (free bits) <= NODE_SIZE.
         children = [(_signed(m), [_signed(c) for c in _child_masks(m, max_bits)]) for m in masks]
-        table = spark.createDataFrame(children, "mask bigint, child array<bigint>")
-        nodes = rows.join(F.broadcast(table), "mask").select(F.explode("child").alias("mask"), "code").select(
+        if len(masks) == 1:
+            below = rows.withColumn("child", F.array(*map(F.lit, children[0][1])))
+        else:
+            table = spark.createDataFrame(children, "mask bigint, child array<bigint>")
+            below = rows.join(F.broadcast(table), "mask")
+        nodes = below.select(F.explode("child").alias("mask"), "code").select(
             "mask", F.col("mask").bitwiseAND(F.col("code")).alias("pattern"), "code")
         large = store_table(
             nodes.groupBy("mask", "pattern").count().where(F.col("count") > NODE_SIZE).drop("count"), "simhash-nodes")
