@@ -26,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from trendlens.sources.storage import store_table
@@ -41,6 +42,26 @@ KEPT_WORDS = 400_000
 # A space between two other characters always starts a token.
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 _LOOSE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
+# How byte-level vocabularies of this kind split a text into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_encoder(parts: dict) -> Encoding | None:
+    """The tokenizer as byte ranks, which encode single words several times faster.
+
+    None unless its ids follow the order of its merges, as ranks must.
+    """
+    vocab, merges = parts["model"]["vocab"], parts["model"]["merges"]
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
+    if any(vocab.get(a + b) != 256 + i for i, (a, b) in enumerate(pairs)):
+        return None
+    # Byte-level vocabularies write bytes that are not printable as characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"]: t["id"] for t in parts.get("added_tokens", [])}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocab.items() if token not in special}
+    return Encoding("from-tokenizer-file", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 class TokenIds(dict):
@@ -54,11 +75,15 @@ class TokenIds(dict):
         split = parts.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not parts.get("normalizer"))
+        self.by_bytes = _byte_encoder(parts) if self.by_word else None
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if self.by_bytes:
+            ids = self.by_bytes.encode(word, allowed_special="all")
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = packed = np.array(ids, dtype="<u4").tobytes()
         return packed
 
