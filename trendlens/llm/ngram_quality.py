@@ -35,6 +35,7 @@ SHARD_ROWS = 2_000_000
 TYPICAL_CHARS = 200
 LOW_QUANTILE, HIGH_QUANTILE, MARGIN = 0.005, 0.995, 0.25
 CHARS_AT_ONCE = 500_000
+FILTER_BITS = 1 << 25
 # Odd numbers that turn an n-gram's characters into one 64-bit key.
 _FACTORS = np.random.default_rng(7).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -164,10 +165,16 @@ def log_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
     return lower.select("ngram", F.ln("p").alias("logp"))
 
 
-def _gram_keys(grams: pd.Series, order: int) -> np.ndarray:
-    """The key that `_blocks` gives each of these n-grams."""
-    chars = np.frombuffer("".join(grams).encode("utf-32-le"), "<u4").reshape(-1, order).astype(np.uint64)
-    return (chars * _FACTORS[:order]).sum(axis=1, dtype=np.uint64)
+def _keyed(order: int):
+    """Replaces each n-gram by the key that `_blocks` gives it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = np.frombuffer("".join(batch.column(0).to_pylist()).encode("utf-32-le"), "<u4")
+            keys = (codes.reshape(-1, order).astype(np.uint64) * _FACTORS[:order]).sum(axis=1, dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(1)], ["key", "logp"])
+
+    return run
 
 
 def document_scores(docs: DataFrame, logps: DataFrame, id_cols: list[str], text_col: str = "text",
@@ -178,8 +185,9 @@ def document_scores(docs: DataFrame, logps: DataFrame, id_cols: list[str], text_
     partial = None
     for shard in range(shards):
         # n-grams are spread by hash over shards of about half of SHARD_ROWS rows.
-        table = logps.where(F.pmod(F.xxhash64("ngram"), F.lit(shards)) == shard).toPandas()
-        keys = _gram_keys(table["ngram"], order)
+        table = logps.where(F.pmod(F.xxhash64("ngram"), F.lit(shards)) == shard).mapInArrow(
+            _keyed(order), "key bigint, logp double").toArrow()
+        keys = table["key"].to_numpy().view(np.uint64)
         by_key = np.argsort(keys)
         shared = spark.sparkContext.broadcast((keys[by_key], table["logp"].to_numpy()[by_key]))
         part = _partial_scores(docs, shared, id_cols, text_col, order, count_chars=shard == 0)
@@ -213,6 +221,26 @@ def _partial_scores(docs, shared, id_cols, text_col, order, count_chars) -> Data
     return rows.mapInArrow(run, f"{kinds}, logp double, n_chars bigint")
 
 
+def _may_be_in(ids: DataFrame):
+    """A cheap test of whether an id can be among `ids`: false only if it is not.
+
+    The filter has FILTER_BITS bits whatever the number of ids.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    found = ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toArrow()
+    words = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    shared = ids.sparkSession.sparkContext.broadcast(words)
+
+    @F.pandas_udf("boolean")
+    def test(bits: pd.Series) -> pd.Series:
+        at = bits.to_numpy(dtype=np.uint64)
+        return pd.Series((shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    return test(bit)
+
+
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER) -> DataFrame:
     """(doc_id, lang, n_chars, perplexity, low, high, kept) for each row of `docs`.
 
@@ -227,8 +255,11 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER
     """
     trusted = trusted_ids.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
     rows = docs.select("doc_id", "lang", "text")
-    marked = rows.join(trusted, F.col("doc_id") == F.col("_trusted_id"), "left").select(
+    # Only texts that may be trusted are shuffled to find out which are.
+    tested = rows.withColumn("maybe", _may_be_in(trusted.select(F.col("_trusted_id").alias("doc_id"))))
+    joined = tested.where("maybe").join(trusted, F.col("doc_id") == F.col("_trusted_id"), "left").select(
         "text", F.col("_trusted_id").isNotNull().alias("trusted"))
+    marked = tested.where("not maybe").select("text", F.lit(False).alias("trusted")).unionByName(joined)
     counts = store_table(ngram_counts(marked, "text", "trusted", order), "ngrams")
     if counts.where("n_trusted > 0").isEmpty():
         return rows.select("doc_id", "lang", F.lit(0).cast("bigint").alias("n_chars"),
