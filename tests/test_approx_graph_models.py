@@ -217,8 +217,8 @@ def test_results_ignore_partitioning(spark, tables):
     assert same_rows(shuffled.collect(), videos.collect())[0]
 
 
-_LATIN = [(0x0000, 0x024F), (0x0250, 0x02AF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF),
-          (0xAB30, 0xAB6F)]
+_LATIN = [(0x0000, 0x024F), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF),
+          (0xAB30, 0xAB6F), (0x10780, 0x107BF), (0x1DF00, 0x1DFFF)]
 
 
 def _non_latin(title: str) -> bool:

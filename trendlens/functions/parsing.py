@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yy.dd.mm: two-digit year (20yy), then day, then month.
-TRENDING_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$"
+TRENDING_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"
 # YYYY-MM-DDTHH:MM:SS, or a space for T, optional fraction, optional Z.
-PUBLISH_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
+PUBLISH_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?\z"
 # A finite decimal number, optionally signed, optionally with an exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -41,7 +41,7 @@ def parse_publish_time(c: str | Column) -> Column:
     c = _col(c)
     return F.when(
         c.rlike(PUBLISH_TIME_PATTERN),
-        F.regexp_replace(c, "Z$", "").try_cast("timestamp_ntz"),
+        F.regexp_replace(c, r"Z\z", "").try_cast("timestamp_ntz"),
     )
 
 
@@ -85,19 +85,3 @@ def flag_set(c: str | Column) -> Column:
 
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
-
-
-def utc_instant(wall: str | Column) -> Column:
-    """A timestamp_ntz holding UTC wall time, as the TIMESTAMP instant it denotes.
-
-    Pure arithmetic on micro-seconds since the epoch, so the session time
-    zone never shifts it. Structured Streaming needs TIMESTAMP event times.
-    """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(wall))
-    return F.timestamp_micros(micros)
-
-
-def utc_wall(instant: str | Column) -> Column:
-    """The inverse of `utc_instant`: a TIMESTAMP instant as UTC wall time (timestamp_ntz)."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)),
-                           F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

@@ -57,10 +57,11 @@ def title_words(title: str | Column) -> Column:
 
 
 # A letter outside Basic Latin, Latin-1 and the Latin Extended blocks
-# (Latin Extended-A, -B, Additional, -C, -D, -E and IPA extensions).
+# (Latin Extended-A, -B, Additional, and -C to -G).
 NON_LATIN_LETTER = (
-    r"[\p{L}&&[^\x{0000}-\x{024F}\x{0250}-\x{02AF}\x{1E00}-\x{1EFF}"
-    r"\x{2C60}-\x{2C7F}\x{A720}-\x{A7FF}\x{AB30}-\x{AB6F}]]"
+    r"[\p{L}&&[^\x{0000}-\x{024F}\x{1E00}-\x{1EFF}"
+    r"\x{2C60}-\x{2C7F}\x{A720}-\x{A7FF}\x{AB30}-\x{AB6F}"
+    r"\x{10780}-\x{107BF}\x{1DF00}-\x{1DFFF}]]"
 )
 
 

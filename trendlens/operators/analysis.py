@@ -43,10 +43,14 @@ def correlation_matrix(df: DataFrame, columns: list[str] = ENGAGEMENT_MEASURES,
                  F.col(y).cast("double").alias("_y"))
         for i, (x, y) in enumerate(pairs)
     ])))
+    paired = F.col("_x").isNotNull() & F.col("_y").isNotNull()
     moments = unpivoted.groupBy(*keys, "_pair").agg(
         F.regr_sxy("_y", "_x").alias("_sxy"),
         F.regr_sxx("_y", "_x").alias("_sxx"),
         F.regr_syy("_y", "_x").alias("_syy"),
+        # Rounding can leave a constant column with a tiny variance.
+        (F.min(F.when(paired, F.col("_x"))) < F.max(F.when(paired, F.col("_x")))).alias("_x_varies"),
+        (F.min(F.when(paired, F.col("_y"))) < F.max(F.when(paired, F.col("_y")))).alias("_y_varies"),
     )
     spark = df.sparkSession
     cells = spark.createDataFrame(
@@ -57,7 +61,7 @@ def correlation_matrix(df: DataFrame, columns: list[str] = ENGAGEMENT_MEASURES,
     raw_r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
     # Clamp rounding overshoot into [-1, 1]; greatest/least would turn a null into a bound.
     clamped = F.when(raw_r.isNotNull(), F.least(F.greatest(raw_r, F.lit(-1.0)), F.lit(1.0)))
-    r = F.when(F.col("_diag"), F.when(F.col("_sxx") > 0, F.lit(1.0))).otherwise(clamped)
+    r = F.when(F.col("_x_varies") & F.col("_y_varies"), F.when(F.col("_diag"), F.lit(1.0)).otherwise(clamped))
     if keys:
         joined = moments.join(F.broadcast(cells), "_pair")
     else:

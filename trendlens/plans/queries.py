@@ -29,16 +29,16 @@ from trendlens.streaming import snapshots as S
 from trendlens.sources.storage import result_path, write_result
 
 
-def _write(spark: SparkSession, name: str, df: DataFrame,
+def _write(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
            partition_by: list[str] | None = None) -> DataFrame:
-    return write_result(df, result_path(spark, name), partition_by)
+    return write_result(df, result_path(spark, name, data_dir), partition_by)
 
 
 # Preparation and the tables every analysis reads.
 
 def load_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-by-category dimension, written as a table."""
-    return _write(spark, "category_lookup", I.lookup(spark, data_dir))
+    return _write(spark, data_dir, "category_lookup", I.lookup(spark, data_dir))
 
 
 LOAD_CATEGORY_LOOKUP_SQL = SQ.with_ctes(SQ.LOOKUP, "SELECT country, category_id, category, assignable FROM lookup")
@@ -76,7 +76,7 @@ GROUP BY ALL""")
 
 def dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows without exact re-delivered copies, written as a table."""
-    return _write(spark, "deduped_snapshots", P.dedupe_snapshots(I.raw(spark, data_dir)))
+    return _write(spark, data_dir, "deduped_snapshots", P.dedupe_snapshots(I.raw(spark, data_dir)))
 
 
 DEDUPE_SNAPSHOTS_SQL = "SELECT DISTINCT * FROM trending_snapshots"
@@ -85,7 +85,7 @@ DEDUPE_SNAPSHOTS_SQL = "SELECT DISTINCT * FROM trending_snapshots"
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of raw rows failing a preparation rule, written as a table."""
     failing = P.validate_snapshots(I.raw(spark, data_dir), I.lookup(spark, data_dir))
-    return _write(spark, "snapshot_quarantine", failing)
+    return _write(spark, data_dir, "snapshot_quarantine", failing)
 
 
 VALIDATE_SNAPSHOTS_SQL = SQ.with_ctes(SQ.LOOKUP, """,
@@ -112,7 +112,7 @@ FROM checked WHERE len(list_filter(codes, lambda x: x IS NOT NULL)) > 0""")
 
 def prepare_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete typed snapshots, written as a table."""
-    return _write(spark, "prepared_snapshots", I.prepared(spark, data_dir))
+    return _write(spark, data_dir, "prepared_snapshots", I.prepared(spark, data_dir))
 
 
 PREPARE_SNAPSHOTS_SQL = SQ.with_ctes(SQ.PREPARED, """
@@ -123,7 +123,7 @@ FROM prepared""")
 
 def build_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One latest row per video, written as the table every analysis reads."""
-    return _write(spark, "videos", I.videos(spark, data_dir))
+    return _write(spark, data_dir, "videos", I.videos(spark, data_dir))
 
 
 BUILD_VIDEO_TABLE_SQL = SQ.with_ctes(SQ.VIDEOS, "SELECT * FROM videos")
@@ -131,7 +131,7 @@ BUILD_VIDEO_TABLE_SQL = SQ.with_ctes(SQ.VIDEOS, "SELECT * FROM videos")
 
 def country_latest_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """One latest row per (country, video), written as the per-country video table."""
-    return _write(spark, "country_videos", I.country_videos(spark, data_dir))
+    return _write(spark, data_dir, "country_videos", I.country_videos(spark, data_dir))
 
 
 COUNTRY_LATEST_VIDEOS_SQL = SQ.with_ctes(SQ.VIDEOS, "SELECT country, video_id, * EXCLUDE (country, video_id) FROM country_videos")
@@ -652,8 +652,8 @@ def parse_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Both tables are overwritten, so a rerun over the same files adds no rows.
     """
     records, quarantine = X.parse_export_files(I.lines(spark, data_dir))
-    _write(spark, "export_quarantine", quarantine)
-    return _write(spark, "export_records", records)
+    _write(spark, data_dir, "export_quarantine", quarantine)
+    return _write(spark, data_dir, "export_records", records)
 
 
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -692,7 +692,7 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_partitioned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared snapshots written partitioned by country and trending day."""
-    path = result_path(spark, "partitioned_snapshots")
+    path = result_path(spark, "partitioned_snapshots", data_dir)
     return TB.write_partitioned_snapshots(I.prepared(spark, data_dir), path)
 
 
@@ -704,19 +704,15 @@ def upsert_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis, each result written under its name."""
-    root = result_path(spark, "trending_report")
+    root = result_path(spark, "trending_report", data_dir)
     return TB.run_trending_report(I.raw(spark, data_dir), I.lookup(spark, data_dir),
                                   I.stops(spark, data_dir), root)
 
 
-# Streams over the arriving snapshot rows. The raw table's folder is read as
-# a file stream, restricted to the snapshot table's files.
-
-SNAPSHOT_FILES = "trending_snapshots.parquet"
-
+# Streams over the arriving snapshot rows.
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_snapshot_stream(spark, data_dir, SNAPSHOT_FILES)
+    return S.read_table_stream(spark, f"{data_dir}/trending_snapshots.parquet")
 
 
 def stream_latest_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -763,8 +759,10 @@ def category_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("category").isNull())
     order = [F.col("ingest_ts").desc_nulls_last(), F.col("country").asc_nulls_last(),
              F.col("title").asc_nulls_last(), F.col("tags").asc_nulls_last()]
-    unknown = L.latest_per_key(unknown_rows, ["video_id"], order)
-    return M.category_from_tags(I.videos(spark, data_dir), unknown)
+    videos = I.videos(spark, data_dir)
+    # A video may have a known category in another of its rows.
+    unknown = L.latest_per_key(unknown_rows, ["video_id"], order).join(videos.select("video_id"), "video_id", "left_anti")
+    return M.category_from_tags(videos, unknown)
 
 
 def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ video table, and the end-to-end report.
 All of them are safe to rerun and never remove what another run wrote. A
 rerun within the same application replaces what the first attempt wrote
 (for partitioned tables, only the partitions present in the new data). The
-incremental job writes each table version to a folder of its own run and
-records the batch and that folder in its log once the version is complete,
-so a stop at any point is resumed by redoing at most the batch that was in
-progress; an interrupted attempt's folder is left unreferenced.
+incremental job appends what each run merges as a folder of its own and
+records it in its log once it is complete, so a stop at any point is resumed
+by redoing at most the run that was in progress; an interrupted attempt's
+folder is left unreferenced.
 """
 
 from __future__ import annotations
@@ -26,17 +26,17 @@ from trendlens.operators.latest import (
     VIDEO_COLUMNS, add_publish_parts, build_video_table, latest_per_key,
 )
 from trendlens.operators.prepare import PREPARED_COLUMNS, completeness_counts, prepare_snapshots
-from trendlens.sources.storage import mark_written, run_id, save_mode, store_root, write_result
+from trendlens.sources.storage import mark_written, new_folder, save_mode, store_root, write_result
 
 
 # Bumped whenever the layout of a stored table or stream state changes, so a
 # store written by an older layout is never resumed.
-STORE_LAYOUT = 3
+STORE_LAYOUT = 4
 
 
 def input_store(spark: SparkSession, name: str, data_dir: str, root: str | None = None) -> str:
     """A folder for job `name` over input `data_dir`, stable across reruns of the same input."""
-    key = f"{STORE_LAYOUT}:{os.path.abspath(data_dir)}"
+    key = f"{STORE_LAYOUT}:{data_dir if '://' in data_dir else os.path.abspath(data_dir)}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return os.path.join(store_root(spark, root), name, tag)
 
@@ -54,78 +54,50 @@ def write_partitioned_snapshots(prepared: DataFrame, path: str) -> DataFrame:
     (rows.write.mode(save_mode(spark, path)).option("partitionOverwriteMode", "dynamic")
      .partitionBy("country", "trending_date").parquet(path))
     mark_written(spark, path)
-    return rows.groupBy("country", "trending_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.groupBy("country", "trending_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()),
-                           T.StructField("version_path", T.StringType())])
-
-
-def _applied_batches(spark: SparkSession, log_path: str) -> list:
-    """(batch date, version folder) recorded in the log, oldest first; none before the first batch."""
-    try:
-        rows = spark.read.schema(_LOG_SCHEMA).parquet(log_path).distinct().collect()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return []
-        raise
-    return sorted((r["batch_date"], r["version_path"]) for r in rows)
-
-
-def _version_path(spark: SparkSession, store: str, batch_date) -> str:
-    return os.path.join(store, "versions", f"batch_date={batch_date.isoformat()}", f"run={run_id(spark)}")
+_LOG_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()), T.StructField("n_rows", T.LongType()),
+                           T.StructField("path", T.StringType())])
 
 
 def upsert_video_table(raw: DataFrame, lookup: DataFrame, store: str) -> DataFrame:
-    """Merges the raw rows, one load date at a time, into the video table kept in `store`.
-
-    Rows loaded after the last applied batch are prepared once and staged
-    under this run's folder in `store/staged`, partitioned by load date, so
-    each batch (the rows loaded on one date, in date order) is read by
-    partition pruning and a daily run touches only new loads. A batch is
-    merged with the stored table by the video table's ordering (a row
-    replaces the stored one only if it comes first), the result is written
-    as a new version folder of this run, and only then are the batch date
-    and that folder appended to the log `store/applied`. A batch found in
-    the log is never applied again; a batch interrupted before its log entry
-    is recomputed from the previous version. Readers always see the last
-    complete version.
-
-    The batch dates (one per calendar day) are the only values brought to
-    the driver.
+    """Merges raw rows by load date into the video table kept in `store`; returns the table.
+
+    The log `store/applied` has the number of raw rows merged for each load
+    date. Dates that have more rows now, or are new, are pending: their best
+    row per video is appended as a folder of its own, and then logged. So a
+    run writes in proportion to what arrived, and rows that come later for a
+    date that was merged before are not missed. The best of all appended
+    rows is the video table; merging a date again changes nothing. A stop
+    before the log entry leaves the date pending.
     """
     spark = raw.sparkSession
     log_path = os.path.join(store, "applied")
-    staged_path = os.path.join(store, "staged", f"run={run_id(spark)}")
-    applied = _applied_batches(spark, log_path)
-    last_date = applied[-1][0] if applied else None
-    pending = raw
-    if applied:
-        # Only rows loaded after the last applied batch are staged again; the
-        # load-time predicate reaches the Parquet scan.
-        after = F.lit(last_date).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-        pending = raw.where(F.col("ingest_ts") >= after)
-    staged_rows = prepare_snapshots(pending, lookup, extra=[F.to_date("ingest_ts").alias("batch_date")])
-    staged_rows.write.mode(save_mode(spark, staged_path)).partitionBy("batch_date").parquet(staged_path)
-    mark_written(spark, staged_path)
-    staged = spark.read.schema(staged_rows.schema).parquet(staged_path)
-    new_dates = staged.select("batch_date").distinct()
-    if applied:
-        new_dates = new_dates.where(F.col("batch_date") > F.lit(last_date))
-    dates = [r[0] for r in new_dates.orderBy("batch_date").collect() if r[0] is not None]
-    current = spark.read.parquet(applied[-1][1]) if applied else None
-    for d in dates:
-        incoming = staged.where(F.col("batch_date") == F.lit(d)).select(*PREPARED_COLUMNS)
-        merged = incoming if current is None else incoming.unionByName(
-            current.select(*PREPARED_COLUMNS)
-        )
-        table = add_publish_parts(latest_per_key(merged, ["video_id"])).select(*VIDEO_COLUMNS)
-        version = _version_path(spark, store, d)
-        current = write_result(table, version)
-        spark.createDataFrame([(d, version)], _LOG_SCHEMA).write.mode("append").parquet(log_path)
-    if current is None:
-        return build_video_table(staged.select(*PREPARED_COLUMNS))
-    return current
+    try:
+        applied = spark.read.schema(_LOG_SCHEMA).parquet(log_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        applied = spark.createDataFrame([], _LOG_SCHEMA)
+    load_date = F.to_date("ingest_ts")
+    arrived = raw.groupBy(load_date.alias("batch_date")).agg(F.count(F.lit(1)).alias("n_now"))
+    merged = applied.groupBy("batch_date").agg(F.max("n_rows").alias("n_rows"))
+    # One row per calendar day.
+    pending = arrived.join(merged, "batch_date", "left").where(
+        F.coalesce("n_rows", F.lit(0)) < F.col("n_now")).collect()
+    if pending:
+        rows = raw.where(load_date.isin([r["batch_date"] for r in pending]))
+        path = new_folder(spark, "upserted-videos", store)
+        latest_per_key(prepare_snapshots(rows, lookup).select(*PREPARED_COLUMNS), ["video_id"]).write.parquet(path)
+        log = spark.createDataFrame([(r["batch_date"], r["n_now"], path) for r in pending], _LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(log_path)
+    paths = {r["path"] for r in applied.select("path").distinct().collect()} | ({path} if pending else set())
+    if not paths:
+        return build_video_table(prepare_snapshots(raw, lookup).select(*PREPARED_COLUMNS))
+    best = spark.read.parquet(*sorted(paths))
+    return add_publish_parts(latest_per_key(best, ["video_id"])).select(*VIDEO_COLUMNS)
 
 
 # The results of the end-to-end report, in the order they are written.

@@ -20,6 +20,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_SUBDIR = "trendlens"
 
@@ -72,8 +73,27 @@ def mark_written(spark: SparkSession, path: str) -> None:
     _WRITTEN.add((run_id(spark), os.path.abspath(path)))
 
 
-def result_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    return os.path.join(output_root(spark, root), name)
+def result_path(spark: SparkSession, name: str, source: str) -> str:
+    """A new folder for result `name` computed from `source`, which becomes the current one.
+
+    Results of other inputs and of earlier runs stay where they are.
+    """
+    path = new_folder(spark, name)
+    row = spark.createDataFrame([(name, source, path)], "name string, source string, path string").withColumn(
+        "at", F.current_timestamp())
+    row.coalesce(1).write.mode("append").parquet(_results_log(spark))
+    return path
+
+
+def _results_log(spark: SparkSession) -> str:
+    return f"{store_root(spark).rstrip('/')}/results"
+
+
+def current_result(spark: SparkSession, name: str, source: str) -> str | None:
+    """The folder that the latest run of result `name` over `source` writes to."""
+    found = (spark.read.parquet(_results_log(spark)).where((F.col("name") == name) & (F.col("source") == source))
+             .orderBy(F.col("at").desc()).first())
+    return found and found["path"]
 
 
 def write_result(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -99,9 +119,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """The path of a folder that no run has used yet, under this run's shared folder."""
-    return f"{output_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:16]}"
+def new_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The path of a folder that no run has used yet, under `root` or this run's shared folder."""
+    return f"{output_root(spark, root).rstrip('/')}/{name}-{uuid.uuid4().hex[:16]}"
 
 
 def store_table(df: DataFrame, name: str) -> DataFrame:

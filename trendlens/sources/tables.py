@@ -78,8 +78,9 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     Quoted fields may hold newlines, commas and doubled quotes, so records
     can span lines; `multi_line=True` handles that at the price of reading
     each file in one task. Pass `multi_line=False` for exports known to keep
-    one record per line, which lets Spark split large files. Columns are
-    matched by header name, never by position, and kept as strings; typing
+    one record per line, which lets Spark split large files. All files
+    of `path` must have the same header; reading fails if one differs, so
+    values never land in another column. Columns are kept as strings; typing
     happens later with null-on-failure casts.
     """
     return (
@@ -89,6 +90,7 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .csv(path)
     )
 

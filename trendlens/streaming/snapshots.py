@@ -4,40 +4,30 @@ Raw snapshot files land in a folder; `read_snapshot_stream` reads them as a
 file stream. Every job keeps its state in a checkpoint under its own store
 folder, so a stopped job restarts from its last committed micro-batch.
 
-Jobs whose result is a keyed table (the video table, tag-word counts, day
-counts, hourly arrivals) merge each micro-batch into a `VersionedStore`
-inside `foreachBatch`: the new version of every table is written first and
-the batch id is logged last, in one commit. A batch replayed after a
-failure finds its id in the log and is skipped, or, if it never reached
-the log, is recomputed from the previous version, so results are exact
-across restarts. Readers see the last committed version.
-
-Event times are UTC wall times (timestamp_ntz) in the data; streaming
-watermarks need TIMESTAMP instants, so they are converted with
-`utc_instant`, which does not depend on the session time zone.
+Each micro-batch appends its own changes to a `ChangeStore` inside
+`foreachBatch`: the tables first, the batch id last. A batch replayed after
+a failure finds its id in the log and is skipped, or, if it never reached
+the log, is computed again, so results are exact across restarts. Results
+are merged on reading. No state is forgotten, so a row counts however late
+it arrives.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.functions.parsing import utc_instant, utc_wall
 from trendlens.operators.latest import VIDEO_COLUMNS, add_publish_parts, latest_per_key
 from trendlens.operators.prepare import PREPARED_COLUMNS, prepare_snapshots
 from trendlens.operators.terms import term_frequencies, video_terms
 from trendlens.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 from trendlens.sources.storage import run_id, write_result
 
-# How far behind the newest trending day a row may arrive and still update
-# its day; older state is dropped.
-LATE_DAYS = 31
-
-
 def read_snapshot_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw snapshot rows of the Parquet files in `folder` matching `file_glob`, as a stream."""
@@ -47,16 +37,24 @@ def read_snapshot_stream(spark: SparkSession, folder: str, file_glob: str = "*.p
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Raw snapshot rows of the Parquet table at `path`, a file or a folder of part files, as a stream."""
+    # A stream takes a plain path for a folder; a pattern matches a single file too.
+    return spark.readStream.schema(RAW_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 _LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                            T.StructField("run", T.StringType())])
 
 
-class VersionedStore:
-    """Named tables kept as one folder per committed micro-batch, plus a commit log.
+class ChangeStore:
+    """Named tables kept as the changes of each micro-batch, plus a commit log.
 
-    Each version folder carries the id of the run that wrote it, and the log
-    records that run with the batch id, so a batch replayed by a later run
-    writes beside an interrupted attempt instead of removing it.
+    A batch writes only its own changes, so its cost follows its size, and a
+    table is the union of the changes of all committed batches. Each folder
+    carries the id of the run that wrote it, and the log records that run
+    with the batch id: a batch replayed by a later run writes beside an
+    interrupted attempt instead of removing it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -74,193 +72,111 @@ class VersionedStore:
             raise
         return sorted((r["batch_id"], r["run"]) for r in rows)
 
-    def last(self) -> int | None:
-        commits = self._commits()
-        return commits[-1][0] if commits else None
-
     def _path(self, table: str, batch_id: int, run: str) -> str:
         return os.path.join(self.root, table, f"batch_id={batch_id}", f"run={run}")
 
-    def read(self, table: str, batch_id: int | None = None) -> DataFrame | None:
-        commits = self._commits()
-        if batch_id is not None:
-            commits = [c for c in commits if c[0] == batch_id]
-        if not commits:
-            return None
-        return self.spark.read.parquet(self._path(table, *commits[-1]))
-
-    def write(self, table: str, batch_id: int, df: DataFrame) -> DataFrame:
-        return write_result(df, self._path(table, batch_id, run_id(self.spark)))
-
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id, run_id(self.spark))], _LOG_SCHEMA).write.mode(
-            "append"
-        ).parquet(self.log_path)
-
-
-def upsert_by_key(current: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """`current` with the rows of `changed` replacing those with equal `keys`."""
-    if current is None:
-        return changed
-    return current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-
-
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-
-
-# The video table and its tag-word counts.
-
-def _term_delta(before: DataFrame | None, after: DataFrame, ids: DataFrame,
-                stop_terms: DataFrame) -> DataFrame:
-    """Word counts to add: the new tags of changed videos minus their old tags."""
-    new_rows = after.join(ids, "video_id", "left_semi").select("video_id", "tags")
-    if before is None:
-        changed_new = new_rows
-        changed_old = None
-    else:
-        old_rows = before.join(ids, "video_id", "left_semi").select("video_id", "tags")
-        same = F.col("n.tags").eqNullSafe(F.col("o.tags"))
-        kept = new_rows.alias("n").join(old_rows.alias("o"), "video_id").where(same).select("video_id")
-        changed_new = new_rows.join(kept, "video_id", "left_anti")
-        changed_old = old_rows.join(kept, "video_id", "left_anti")
-    plus = term_frequencies(video_terms(changed_new, [], stop_terms))
-    if changed_old is None:
-        return plus
-    minus = term_frequencies(video_terms(changed_old, [], stop_terms)).withColumn("n", -F.col("n"))
-    return plus.unionByName(minus)
+    def read(self, table: str) -> DataFrame | None:
+        """The changes of all committed batches; None before the first."""
+        paths = [self._path(table, *commit) for commit in self._commits()]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def apply(self, changes: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:
+        """A foreachBatch function that stores what `changes` makes of a batch, once per batch id."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            if any(done >= batch_id for done, _ in self._commits()):
+                return
+            for table, df in changes(batch).items():
+                write_result(df, self._path(table, batch_id, run_id(self.spark)))
+            self.spark.createDataFrame([(batch_id, run_id(self.spark))], _LOG_SCHEMA).write.mode(
+                "append"
+            ).parquet(self.log_path)
+
+        return run
+
+
+def _run(stream: DataFrame, changes: Callable[[DataFrame], dict[str, DataFrame]], store: str) -> ChangeStore:
+    """Runs the stream over everything that has arrived; returns the store with its changes."""
+    kept = ChangeStore(stream.sparkSession, os.path.join(store, "tables"))
+    query = (stream.writeStream.foreachBatch(kept.apply(changes))
+             .option("checkpointLocation", os.path.join(store, "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return kept
 
 
 def maintain_video_table(stream: DataFrame, lookup: DataFrame, stop_terms: DataFrame,
                          store: str) -> tuple[DataFrame, DataFrame]:
     """Keeps the video table and its tag-word counts current as snapshot rows arrive.
 
-    Per micro-batch: prepare the rows, keep each video's best row, merge it
-    with the stored table under the video table's ordering, and move the
-    word counts of every video whose kept tags changed from the old tags to
-    the new. Returns (videos, term counts) as stored after the run.
+    Each micro-batch stores its best row per video. The best of those under
+    the video table's ordering is the table, whatever order rows came in.
+    Returns (videos, term counts) as of the end of the run.
     """
-    spark = stream.sparkSession
-    vs = VersionedStore(spark, os.path.join(store, "tables"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = vs.last()
-        if last is not None and batch_id <= last:
-            return
-        incoming = latest_per_key(prepare_snapshots(batch, lookup).select(*PREPARED_COLUMNS),
-                                  ["video_id"])
-        before = vs.read("videos")
-        merged = incoming if before is None else incoming.unionByName(before.select(*PREPARED_COLUMNS))
-        after = vs.write("videos", batch_id,
-                         add_publish_parts(latest_per_key(merged, ["video_id"])).select(*VIDEO_COLUMNS))
-        ids = incoming.select("video_id").distinct()
-        delta = _term_delta(before, after, ids, stop_terms)
-        counts = vs.read("terms")
-        combined = delta if counts is None else counts.unionByName(delta)
-        totals = combined.groupBy("term").agg(F.sum("n").cast("bigint").alias("n")).where("n != 0")
-        vs.write("terms", batch_id, totals)
-        vs.commit(batch_id)
-
-    _run(stream.writeStream.foreachBatch(apply), os.path.join(store, "checkpoint"))
-    videos = vs.read("videos")
-    terms = vs.read("terms")
-    if videos is None:
-        empty = prepare_snapshots(spark.createDataFrame([], RAW_SCHEMA), lookup)
-        videos = add_publish_parts(empty).select(*VIDEO_COLUMNS)
-        terms = spark.createDataFrame([], "term string, n bigint")
-    return videos, terms
-
-
-# Re-delivered copies.
-
-def dedupe_stream(stream: DataFrame, store: str, late: str = "1 day") -> DataFrame:
-    """Passes each distinct raw row once and appends it to the stored raw table.
-
-    Copies share their load time, so the load time is part of the key and
-    the watermark on it bounds the state: a key is forgotten once loads have
-    moved `late` past it. The file sink's log makes the append exactly-once
-    across restarts. Returns the stored table.
+    def changes(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"videos": latest_per_key(prepare_snapshots(batch, lookup).select(*PREPARED_COLUMNS), ["video_id"])}
+
+    best = _run(stream, changes, store).read("videos")
+    if best is None:
+        best = prepare_snapshots(stream.sparkSession.createDataFrame([], RAW_SCHEMA), lookup).select(*PREPARED_COLUMNS)
+    videos = add_publish_parts(latest_per_key(best, ["video_id"])).select(*VIDEO_COLUMNS)
+    return videos, term_frequencies(video_terms(videos, [], stop_terms))
+
+
+def dedupe_stream(stream: DataFrame, store: str) -> DataFrame:
+    """Stores each distinct raw row once, however late a copy comes.
+
+    Copies share their load time, so a batch is compared only with stored
+    rows of its own load days, by a hash of the row. Returns the stored table.
     """
     spark = stream.sparkSession
-    table = os.path.join(store, "raw")
-    keyed = stream.withColumn("_event", utc_instant("ingest_ts")).withWatermark("_event", late)
-    passed = keyed.dropDuplicates(RAW_COLUMNS + ["_event"]).select(*RAW_COLUMNS)
-    _run(passed.writeStream.format("parquet").option("path", table).outputMode("append"),
-         os.path.join(store, "checkpoint"))
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], RAW_SCHEMA)
-        raise
-
-
-# Counts that late rows keep updating.
-
-def country_day_counts_stream(stream: DataFrame, lookup: DataFrame, store: str,
-                              late_days: int = LATE_DAYS) -> DataFrame:
+    kept = ChangeStore(spark, os.path.join(store, "tables"))
+
+    def keyed(df: DataFrame) -> DataFrame:
+        row = F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"})
+        return df.withColumns({"_day": F.to_date("ingest_ts"), "_row": F.sha2(row, 256)})
+
+    def changes(batch: DataFrame) -> dict[str, DataFrame]:
+        new, stored = keyed(batch.select(*RAW_COLUMNS)).dropDuplicates(["_day", "_row"]), kept.read("raw")
+        return {"raw": new if stored is None else new.join(stored.select("_day", "_row"), ["_day", "_row"], "left_anti")}
+
+    stored = _run(stream, changes, store).read("raw")
+    return spark.createDataFrame([], RAW_SCHEMA) if stored is None else stored.select(*RAW_COLUMNS)
+
+
+def country_day_counts_stream(stream: DataFrame, lookup: DataFrame, store: str) -> DataFrame:
     """Distinct videos and prepared rows per (country, trending_date), late rows included.
 
-    The event day of a row is its trending day, or its load day if that is
-    earlier (a mistyped trending day can lie in the future, and must not
-    move the watermark ahead of the loads). Streaming state holds one row
-    count per (country, day, video, event day) until the watermark passes
-    it, `late_days` behind the newest event day; each micro-batch's updated
-    keys are merged into a stored key table, whose rollup is the answer.
+    Each micro-batch stores its row count per (country, day, video).
     """
-    spark = stream.sparkSession
-    vs = VersionedStore(spark, os.path.join(store, "tables"))
-    dated = prepare_snapshots(stream, lookup, extra=[F.to_date("ingest_ts").alias("_loaded")]).where(
-        F.col("trending_date").isNotNull()
-    )
-    event_day = F.least(F.col("trending_date"), F.col("_loaded"))
-    keyed = dated.withColumn(
-        "_event", utc_instant(event_day.cast("timestamp_ntz"))
-    ).withWatermark("_event", f"{late_days} days")
-    keys = ["country", "trending_date", "video_id", "_event"]
-    per_key = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = vs.last()
-        if last is not None and batch_id <= last:
-            return
-        vs.write("keys", batch_id, upsert_by_key(vs.read("keys"), batch.select(*keys, "n_rows"), keys))
-        vs.commit(batch_id)
-
-    _run(per_key.writeStream.outputMode("update").foreachBatch(apply),
-         os.path.join(store, "checkpoint"))
-    stored = vs.read("keys")
+    keys = ["country", "trending_date", "video_id"]
+
+    def changes(batch: DataFrame) -> dict[str, DataFrame]:
+        dated = prepare_snapshots(batch, lookup).where(F.col("trending_date").isNotNull())
+        return {"keys": dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))}
+
+    stored = _run(stream, changes, store).read("keys")
     if stored is None:
-        return spark.createDataFrame([], "country string, trending_date date, n_videos bigint, n_rows bigint")
-    return stored.groupBy("country", "trending_date").agg(
-        F.count_distinct("video_id").alias("n_videos"), F.sum("n_rows").cast("bigint").alias("n_rows")
-    )
+        return stream.sparkSession.createDataFrame(
+            [], "country string, trending_date date, n_videos bigint, n_rows bigint")
+    return stored.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows")).groupBy("country", "trending_date").agg(
+        F.count(F.lit(1)).alias("n_videos"), F.sum("n_rows").cast("bigint").alias("n_rows"))
 
 
-def hourly_ingest_counts_stream(stream: DataFrame, store: str, late: str = "1 day") -> DataFrame:
-    """Raw rows, resent rows and distinct files per country in each whole hour of load time."""
-    spark = stream.sparkSession
-    vs = VersionedStore(spark, os.path.join(store, "tables"))
-    timed = stream.withColumn("_event", utc_instant("ingest_ts")).withWatermark("_event", late)
-    per_hour = timed.groupBy("country", F.window("_event", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("source_file").endswith(".resend.csv"), F.lit(1))).alias("n_resend"),
-        F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
-    ).select("country", utc_wall("w.start").alias("window_start"), "n_rows", "n_resend", "n_files")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = vs.last()
-        if last is not None and batch_id <= last:
-            return
-        vs.write("hours", batch_id, upsert_by_key(vs.read("hours"), batch, ["country", "window_start"]))
-        vs.commit(batch_id)
-
-    _run(per_hour.writeStream.outputMode("update").foreachBatch(apply),
-         os.path.join(store, "checkpoint"))
-    stored = vs.read("hours")
+def hourly_ingest_counts_stream(stream: DataFrame, store: str) -> DataFrame:
+    """Raw rows, resent rows and distinct files per country in each whole hour of load time.
+
+    Each micro-batch stores its row count per (country, hour, file).
+    """
+    hour = F.date_trunc("hour", "ingest_ts").cast("timestamp_ntz").alias("window_start")
+
+    def changes(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"files": batch.groupBy("country", hour, "source_file").agg(F.count(F.lit(1)).alias("n"))}
+
+    stored = _run(stream, changes, store).read("files")
     if stored is None:
-        return spark.createDataFrame(
-            [], "country string, window_start timestamp_ntz, n_rows bigint, n_resend bigint, n_files bigint"
-        )
-    return stored
+        return stream.sparkSession.createDataFrame(
+            [], "country string, window_start timestamp_ntz, n_rows bigint, n_resend bigint, n_files bigint")
+    resent = F.when(F.col("source_file").endswith(".resend.csv"), F.col("n")).otherwise(F.lit(0))
+    return stored.groupBy("country", "window_start").agg(
+        F.sum("n").cast("bigint").alias("n_rows"), F.sum(resent).cast("bigint").alias("n_resend"),
+        F.count_distinct("source_file").alias("n_files"))
