@@ -34,12 +34,21 @@ SHARD_ROWS = 2_000_000
 # typical text of their language followed.
 TYPICAL_CHARS = 200
 LOW_QUANTILE, HIGH_QUANTILE, MARGIN = 0.005, 0.995, 0.25
-CHARS_AT_ONCE = 500_000
+CHARS_AT_ONCE = 250_000
+ROWS_AT_ONCE = 500
+HELD_NGRAMS = 600_000  # that a task counts before it passes them on
 FILTER_BITS = 1 << 25
 # Odd numbers that turn an n-gram's characters into one 64-bit key.
 _FACTORS = np.random.default_rng(7).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _blocks(texts: list[str], order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of whole texts: the first text's position, the lengths, all characters, and the n-grams' keys.
 
@@ -82,7 +91,7 @@ def ngram_counts(docs: DataFrame, text_col: str, trusted_col: str, order: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
-        for batch in batches:
+        for batch in _in_parts(batches):
             texts, good = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), dtype=bool)
             for first, sizes, codes, keys in _blocks([t or "" for t in texts], order):
                 own = _own(sizes, len(keys), order)
@@ -93,9 +102,9 @@ def ngram_counts(docs: DataFrame, text_col: str, trusted_col: str, order: int =
                 at[kind[::-1]] = starts[::-1]
                 found.append((kinds, codes[at[:, None] + np.arange(order)], np.bincount(kind, minlength=len(kinds)),
                               np.bincount(kind[trusted], minlength=len(kinds))))
-                if sum(len(f[0]) for f in found) > SHARD_ROWS:
+                if sum(len(f[0]) for f in found) > HELD_NGRAMS:
                     found = [_added_up(found)]
-                    if len(found[0][0]) > SHARD_ROWS // 2:
+                    if len(found[0][0]) > HELD_NGRAMS // 2:
                         yield _counts_batch(found.pop(), order)
         if found:
             yield _counts_batch(_added_up(found), order)
@@ -200,7 +209,7 @@ def document_scores(docs: DataFrame, logps: DataFrame, id_cols: list[str], text_
 def _partial_scores(docs, shared, id_cols, text_col, order, count_chars) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, logps = shared.value
-        for batch in batches:
+        for batch in _in_parts(batches):
             texts = [t or "" for t in batch.column(len(id_cols)).to_pylist()]
             total, chars = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int64)
             for first, sizes, _, found in _blocks(texts, order):
