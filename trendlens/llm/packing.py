@@ -38,7 +38,7 @@ STEP = 0.5
 SETTLED = 0.001
 FULL = 0.995
 LEAST_GAIN = 0.2
-KEPT_WORDS = 400_000
+KEPT_WORDS = 120_000
 # A space between two other characters always starts a token.
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 _LOOSE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")

@@ -39,7 +39,7 @@ HASH_SEED = 42
 NODE_SIZE = 4096
 FAN_OUT = 8
 PAIRS_AT_ONCE = 1 << 15
-HASHES_AT_ONCE = 1 << 18
+HASHES_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: bytes | None, n: int = SHINGLE_WORDS) -> int:
