@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.batches import store_from_texts
 from trendlens.sources.storage import store_table
 
 ORDER = 5
@@ -269,13 +270,13 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER
     joined = tested.where("maybe").join(trusted, F.col("doc_id") == F.col("_trusted_id"), "left").select(
         "text", F.col("_trusted_id").isNotNull().alias("trusted"))
     marked = tested.where("not maybe").select("text", F.lit(False).alias("trusted")).unionByName(joined)
-    counts = store_table(ngram_counts(marked, "text", "trusted", order), "ngrams")
+    counts = store_from_texts(ngram_counts(marked, "text", "trusted", order), "ngrams")
     if counts.where("n_trusted > 0").isEmpty():
         return rows.select("doc_id", "lang", F.lit(0).cast("bigint").alias("n_chars"),
                            *(F.lit(None).cast("double").alias(c) for c in ("perplexity", "low", "high")),
                            F.lit(True).alias("kept"))
     logps = log_probabilities(counts, order)
-    scored = store_table(document_scores(rows, logps, ["doc_id", "lang"], order=order), "document-scores")
+    scored = store_from_texts(document_scores(rows, logps, ["doc_id", "lang"], order=order), "document-scores")
 
     good = scored.join(trusted, F.col("doc_id") == F.col("_trusted_id"), "left_semi").where("n_chars > 0")
     typical = good.groupBy("lang").agg((F.sum("logp") / F.sum("n_chars")).alias("typical"))

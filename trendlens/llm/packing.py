@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from trendlens.llm.batches import store_from_texts
 from trendlens.sources.storage import store_table
 
 CAPACITY = 1024
@@ -245,7 +246,7 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataF
     comes first makes no difference. An empty table stays empty.
     """
     spark = pieces.sparkSession
-    stored = store_table(pieces.withColumn("_task", F.spark_partition_id()), "packing-pieces")
+    stored = store_from_texts(pieces.withColumn("_task", F.spark_partition_id()), "packing-pieces")
     counts = store_table(stored.groupBy("_task", "length").agg(F.count(F.lit(1)).alias("_n")), "packing-counts")
     by_length = counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()  # `capacity` rows at most
     plan = plan_sequences({r["length"]: r["n"] for r in by_length}, capacity)

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.batches import store_from_texts
 from trendlens.llm.components import connected_components
 from trendlens.sources.storage import store_table
 
@@ -199,7 +200,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null where no linked row has an id. Repeated rows are returned as often
     as they come.
     """
-    prints = store_table(fingerprints(docs, id_col, text_col, n), "simhash-prints")
+    prints = store_from_texts(fingerprints(docs, id_col, text_col, n), "simhash-prints")
     codes = store_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-codes")
     links = None
     for nodes in _upper_nodes(codes, max_bits):
