@@ -16,6 +16,7 @@ from trendlens.operators import approx as AP
 from trendlens.operators import categories as C
 from trendlens.operators import daily as D
 from trendlens.operators import exports as X
+from trendlens.operators import insights as N
 from trendlens.operators import latest as L
 from trendlens.operators import models as M
 from trendlens.operators import prepare as P
@@ -660,6 +661,36 @@ def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.export_file_report(I.lines(spark, data_dir))
 
 
+def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.export_column_types(X.parse_export_files(I.lines(spark, data_dir))[0])
+
+
+def missing_export_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.missing_export_days(I.raw(spark, data_dir))
+
+
+def report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From export files and category documents to the six answers; the records and the video table are kept."""
+    records = parse_export_files(spark, data_dir)
+    prepared = P.prepare_snapshots(records, I.lookup(spark, data_dir))
+    videos = _write(spark, data_dir, "export_video_table", L.build_video_table(prepared))
+    return TB.answers_in_one_table(videos, I.stops(spark, data_dir))
+
+
+def rising_tag_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.rising_tag_terms(I.prepared(spark, data_dir), I.stops(spark, data_dir))
+
+
+def success_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.success_factors(I.videos(spark, data_dir), D.video_trending_lifecycle(I.daily(spark, data_dir)),
+                             I.stops(spark, data_dir))
+
+
+def video_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each video's description data, written as a table."""
+    return _write(spark, data_dir, "video_metadata_history", N.video_metadata_history(I.prepared(spark, data_dir)))
+
+
 def country_lead_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = I.prepared(spark, data_dir)
     return lead_rank(D.trend_propagation(D.daily_snapshots(prepared)), prepared)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -139,3 +140,18 @@ def run_trending_report(raw: DataFrame, lookup: DataFrame, stop_terms: DataFrame
     schema = T.StructType([T.StructField("result", T.StringType()),
                            T.StructField("n_rows", T.LongType())])
     return spark.createDataFrame(counts, schema)
+
+
+def answers_in_one_table(videos: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """The six answers over a video table as rows (answer, item, value)."""
+    answers = {
+        "engagement_correlation": (A.correlation_matrix(videos), F.concat_ws(",", "col_x", "col_y"), "r"),
+        "category_video_counts": (A.category_counts(videos), F.col("category"), "n_videos"),
+        "publish_hour_counts": (A.publish_hour_counts(videos), F.col("publish_hour").cast("string"), "n_videos"),
+        "top_like_ratio_videos": (A.top_by_like_ratio(videos), F.col("video_id"), "likes_ratio"),
+        "top_viewed_videos": (A.top_by_views(videos), F.col("video_id"), "views"),
+        "tag_cloud_weights": (TM.tag_cloud_weights(videos, stop_terms), F.col("term"), "weight"),
+    }
+    parts = [df.select(F.lit(name).alias("answer"), item.alias("item"), F.col(value).cast("double").alias("value"))
+             for name, (df, item, value) in answers.items()]
+    return reduce(DataFrame.unionByName, parts)
