@@ -45,7 +45,8 @@ def test_token_counts_equal_the_library(spark):
 
 def test_packed_pieces_hold_each_document_and_fill_sequences(spark, good_text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    rows = [(i, t, None, None) for i, t in enumerate([*ODD, *(good_text(n) for n in range(1, 900, 9))])]
+    blank = " " * 1_000_000 + "end"
+    rows = [(i, t, None, None) for i, t in enumerate([*ODD, blank, *(good_text(n) for n in range(1, 900, 9))])]
     pieces = packing.pack(packing.token_pieces(spark.createDataFrame(rows, DOCS), path), ["doc_id", "piece"]).collect()
     library = Tokenizer.from_file(path)
     for doc_id, text, *_ in rows:

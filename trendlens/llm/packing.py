@@ -17,7 +17,6 @@ is numbered in one task.
 from __future__ import annotations
 
 import json
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -39,16 +38,12 @@ STEP = 0.5
 SETTLED = 0.001
 FULL = 0.995
 LEAST_GAIN = 0.2
-KEPT_WORDS = 120_000
-# A space between two other characters always starts a token.
-_BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
-_LOOSE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 # How byte-level vocabularies of this kind split a text into words.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_encoder(parts: dict) -> Encoding | None:
-    """The tokenizer as byte ranks, which encode single words several times faster.
+    """The tokenizer as byte ranks, which encode texts several times faster.
 
     None unless its ids follow the order of its merges, as ranks must.
     """
@@ -65,39 +60,27 @@ def _byte_encoder(parts: dict) -> Encoding | None:
     return Encoding("from-tokenizer-file", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-class TokenIds(dict):
-    """Ids of a text as little-endian unsigned 32-bit numbers; keeps those of up to KEPT_WORDS words."""
+class TokenIds:
+    """Ids of whole texts as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         with open(tokenizer_file, encoding="utf-8") as f:
             parts = json.load(f)
         split = parts.get("pre_tokenizer") or {}
-        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                        and not split.get("add_prefix_space") and not parts.get("normalizer"))
-        self.by_bytes = _byte_encoder(parts) if self.by_word else None
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        if self.by_bytes:
-            ids = self.by_bytes.encode(word, allowed_special="all")
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, dtype="<u4").tobytes()
-        return packed
+        by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                   and not split.get("add_prefix_space") and not parts.get("normalizer"))
+        self.by_bytes = _byte_encoder(parts) if by_word else None
 
     def text(self, text: str) -> bytes:
         if not text:
             return b""
-        if not self.by_word:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if _LOOSE_SPACE.search(text):
-            words = _BOUNDARY.split(text)
-        else:
-            words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BOUNDARY.split(text)
-        return b"".join(map(self.__getitem__, words))
+        if self.by_bytes:
+            try:
+                return self.by_bytes.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+            except ValueError:
+                pass  # its word pattern gives up on very long runs of white space
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 _loaded: dict[str, TokenIds] = {}
