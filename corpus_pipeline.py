@@ -53,8 +53,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, cut and packed into sequences of 1,024."""
-    pieces = packing.token_pieces(docs, jobs.tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack(pieces, ["doc_id", "piece"])
+    return packing.pack(packing.token_pieces(docs, jobs.tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [

@@ -47,7 +47,7 @@ def test_packed_pieces_hold_each_document_and_fill_sequences(spark, good_text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     blank = " " * 1_000_000 + "end"
     rows = [(i, t, None, None) for i, t in enumerate([*ODD, blank, *(good_text(n) for n in range(1, 900, 9))])]
-    pieces = packing.pack(packing.token_pieces(spark.createDataFrame(rows, DOCS), path), ["doc_id", "piece"]).collect()
+    pieces = packing.pack(packing.token_pieces(spark.createDataFrame(rows, DOCS), path)).collect()
     library = Tokenizer.from_file(path)
     for doc_id, text, *_ in rows:
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.piece)

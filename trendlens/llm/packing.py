@@ -9,9 +9,10 @@ most at the current weights, and these gain sequences. The fractional
 solution is rounded down and the rest solved again, until rounding leaves
 most of it; that remainder is packed best fit, largest first.
 
-The finished plan says which ranks of each length go where. Pieces get their
-rank within their length from counts per task, so no length, however common,
-is numbered in one task.
+The finished plan says which ranks of each length go where. Each task numbers
+its own pieces within their length as it writes them, and counts per task say
+how many came before, so no length, however common, is numbered in one task
+and the token ids need no sorting.
 """
 
 from __future__ import annotations
@@ -220,16 +221,29 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> pd.Da
     return plan.astype("int64").sort_values(["length", "first_rank"], ignore_index=True)
 
 
-def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataFrame:
+def _rank_in_task(capacity: int):
+    """How many pieces of the same length came before each piece in its task."""
+
+    @F.pandas_udf("bigint")
+    def rank(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = np.zeros(capacity + 1, dtype=np.int64)
+        for length in batches:
+            yield length.groupby(length).cumcount() + seen[length.to_numpy()]
+            seen += np.bincount(length, minlength=capacity + 1)
+
+    return rank.asNondeterministic()
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Adds sequence_id and offset (both bigint) to pieces of 1 to `capacity` tokens, given by `length`.
 
     The pieces of a sequence follow each other without gaps from offset 0.
     All other columns are kept, but for the names _task, _place and _before.
-    `order` names columns that tell pieces apart; which of two equal pieces
-    comes first makes no difference. An empty table stays empty.
+    An empty table stays empty.
     """
     spark = pieces.sparkSession
-    stored = store_from_texts(pieces.withColumn("_task", F.spark_partition_id()), "packing-pieces")
+    numbered = pieces.withColumn("_task", F.spark_partition_id()).withColumn("_place", _rank_in_task(capacity)("length"))
+    stored = store_from_texts(numbered, "packing-pieces")
     counts = store_table(stored.groupBy("_task", "length").agg(F.count(F.lit(1)).alias("_n")), "packing-counts")
     by_length = counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()  # `capacity` rows at most
     plan = plan_sequences({r["length"]: r["n"] for r in by_length}, capacity)
@@ -252,7 +266,5 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataF
 
     earlier = Window.partitionBy("length").orderBy("_task")
     before = counts.select("_task", "length", (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"))
-    within = Window.partitionBy("_task", "length").orderBy(*order)
-    ranked = stored.withColumn("_place", F.row_number().over(within) - 1).join(before, ["_task", "length"])
-    placed = ranked.withColumn("_place", place("length", F.col("_before") + F.col("_place")))
+    placed = stored.join(before, ["_task", "length"]).withColumn("_place", place("length", F.col("_before") + F.col("_place")))
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
