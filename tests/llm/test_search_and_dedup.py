@@ -111,3 +111,12 @@ def test_site_boilerplate_goes_and_rare_lines_stay(spark):
     assert got[201].text == "Home | About\npage 1"
     assert got[300].text is None and got[300].lines_dropped == 0 and got[301].text == ""
     assert line_dedup.drop_site_boilerplate(docs.where(F.lit(False))).count() == 0
+
+
+def test_footers_of_each_language_of_a_site_go(spark):
+    footers = {"en": "All rights reserved", "fr": "Tous droits réservés", "de": "Alle Rechte vorbehalten", "es": "Aviso legal"}
+    rows = [(1000 * k + i, f"{lang} story {i}" + f"\n{footer}" * (i % 5 == 0), lang, "a")
+            for k, (lang, footer) in enumerate(footers.items()) for i in range(200 if lang == "en" else 40)]
+    got = {r.doc_id: r for r in line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    for doc_id, text, _, _ in rows:
+        assert got[doc_id].text == text.split("\n")[0] and got[doc_id].lines_dropped == text.count("\n")

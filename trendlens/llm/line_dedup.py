@@ -2,7 +2,9 @@
 
 For each site, the pages that contain a line are divided by all pages of the
 site; lines over `max_ratio` go. Copies of a page count once, so a page that
-was fetched again and again does not turn its own text into boilerplate.
+was fetched again and again does not turn its own text into boilerplate. The
+ratio is low because a site may hold several languages and sections, and a
+footer then stands on the pages of only one of them.
 
 Lines travel as 64-bit hashes. A line over max_ratio takes up at least that
 share of the site's pages, so a site has at most (lines per page / max_ratio)
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trendlens.sources.storage import store_table
 
-MAX_RATIO = 0.1
+MAX_RATIO = 0.01
 MIN_PAGES = 5
 
 
