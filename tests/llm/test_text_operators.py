@@ -228,3 +228,27 @@ def test_forest_removes_false_findings(spark):
         assert text[text.index(r.candidate) - len(r.before):].startswith(r.before + r.candidate + r.after)
     assert secret_scan.train(labelled.where("is_secret"), words) is None
     assert all(r.is_secret for r in secret_scan.judge(found, words, None).collect())
+
+
+def test_values_assigned_to_names_are_candidates(spark):
+    # All passwords and keys here are made up for the test.
+    cases = {
+        'password = "Tr0ub4dor&3" end': ["Tr0ub4dor&3"],
+        '{"password": "a,b;c!d", "user": "somebody"}': ["a,b;c!d"],
+        "DATABASE_PASSWORD=hunter2! and more": ["hunter2!"],
+        "see https://x.org/?token=ab.cd.ef&user=somebody": ["ab.cd.ef"],
+        "aws_secret_access_key: 'qwErtyuiOpasDfghjKlz'": ["qwErtyuiOpasDfghjKlz"],
+        "Authorization: Bearer abc.def.ghi, then": ["abc.def.ghi"],
+        "passphrase: 'four words of text'": ["four words of text"],
+        "secret: 'the key QWERTY0123456789AB is old'": ["QWERTY0123456789AB"],
+        "a key qwErtyuiOpasDfghjKlz alone": ["qwErtyuiOpasDfghjKlz"],
+        "password = 'unclosed1": ["unclosed1"],
+        "author: Somebody, password: none": [],
+        "token=" + "a.b!" * 50_000: ["a.b!" * 50_000],
+    }
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(cases)], DOCS)
+    got = {i: [] for i in range(len(cases))}
+    for r in secret_scan.find_candidates(docs).orderBy("doc_id", "nth").collect():
+        got[r.doc_id].append(r.candidate)
+        assert r.before + r.candidate + r.after in list(cases)[r.doc_id]
+    assert list(got.values()) == list(cases.values())

@@ -1,8 +1,10 @@
 """Secrets in documents, with a random forest that removes false findings.
 
-Any run of 16 or more key characters that holds a digit or is written in
-capitals is a candidate: keys and tokens are, but so are card numbers, parts
-of paths, checksums and shouted words. The forest tells them apart by length,
+Two forms are candidates: any run of 16 or more key characters that holds a
+digit or a capital after its first character, and any value of six or more
+characters that is assigned to a name such as password or api_key. Keys and
+tokens are among them, but so are card numbers, parts of paths, checksums and
+shouted words. The forest tells them apart by length,
 by how the characters change between kinds, by how much of the candidate is
 made of known words, and by the path and words around it. It learns from
 findings that people or known formats have labelled.
@@ -18,10 +20,21 @@ from pyspark.sql import functions as F
 
 MIN_LENGTH = 16
 CONTEXT_CHARS = 48
+MIN_VALUE_LENGTH = 6
 _KEY = "A-Za-z0-9+/_-"
-CANDIDATE = rf"(?<![{_KEY}])(?=[A-Za-z+/_-]*[0-9]|[A-Z+/_-]{{{MIN_LENGTH},}})[{_KEY}]{{{MIN_LENGTH},}}"
-NAMES = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?|auth|private)"
-FEATURES = ["length", "digits", "capitals", "changes", "distinct", "known_words", "in_path", "named", "assigned"]
+KEY_RUN = rf"(?<![{_KEY}])(?=[A-Za-z+/_-]*[0-9]|[A-Z+/_-]{{{MIN_LENGTH},}}|[{_KEY}]+[A-Z])[{_KEY}]{{{MIN_LENGTH},}}"
+NAMES = (r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?"
+         r"|auth(?!ors?\b)|private|bearer)")
+# A name with what belongs to it, the sign that assigns, a type of authorization and an opening quote.
+ASSIGNED = (rf"(?<![\w.-])[\w.-]*?{NAMES}[\w.-]*+[\\\"'`\]]{{0,4}}\s{{0,9}}(?:=>|:=|[=:])\s{{0,9}}"
+            r"(?:\\?[\"'`])?+(?:(?i:bearer|basic|token)\s{1,9}+)?+")
+# In quotes a value may hold blanks, unless a key stands among its words; that key is then found by itself.
+_QUOTED = "|".join(rf"(?<={q})(?![^{q}\n]*\s{KEY_RUN})[^{q}\n]{{{MIN_VALUE_LENGTH - 1},}}[^{q}\\\n](?=\\?{q})" for q in "\"'`")
+# Elsewhere it ends at a blank, at closing marks before one, at a closing tag and where the next name is assigned.
+_END = r"[\\\"'`)\]},;.]{0,4}(?:\s|$)|[\\\"'`]{0,2}[&;,][\\\"'`]{0,2}[\w.-]{1,40}[\\\"'`]{0,2}[=:]|</"
+_UNQUOTED = rf"(?:(?!{_END})\S){{{MIN_VALUE_LENGTH},}}+"
+CANDIDATE = rf"({ASSIGNED})(?:{_QUOTED}|{_UNQUOTED})|{KEY_RUN}"
+FEATURES = ["length", "digits", "capitals", "changes", "distinct", "known_words", "symbols", "in_path", "named", "assigned"]
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -30,8 +43,12 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     Null texts have none. Repeated rows give repeated candidates.
     """
     found = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("candidates"),
-        F.split("text", CANDIDATE).alias("between"))
+        "doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("found"),
+        F.regexp_extract_all("text", F.lit(CANDIDATE), 1).alias("names"), F.split("text", CANDIDATE).alias("between"))
+    # The name that a value is assigned to is part of the text before the value.
+    found = found.select(
+        "doc_id", F.zip_with("found", "names", lambda x, name: F.substring(x, F.length(name) + 1, F.length(x))).alias("candidates"),
+        F.zip_with("between", "names", lambda x, name: F.concat(x, F.coalesce(name, F.lit("")))).alias("between"))
     between = F.transform("between", lambda x: F.struct(F.left(x, F.lit(CONTEXT_CHARS)).alias("head"),
                                                         F.right(x, F.lit(CONTEXT_CHARS)).alias("tail")))
     each = F.arrays_zip("candidates", F.slice("between", 1, F.size("candidates")).alias("lead"),
@@ -57,8 +74,9 @@ def with_features(findings: DataFrame, words: DataFrame) -> DataFrame:
         "changes": F.regexp_count(c, F.lit("[a-z](?![a-z])|[A-Z](?![A-Z])|[0-9](?![0-9])")) / n,
         "distinct": F.size(F.array_distinct(F.split(c, ""))) / n,
         "known_words": F.coalesce("_known", F.lit(0)) / n,
+        "symbols": F.regexp_count(c, F.lit("[^A-Za-z0-9]")) / n,
         "in_path": (c.contains("/") | before.rlike(r"[/\\.]$|://\S*$") | F.coalesce("after", F.lit("")).rlike(r"^[/\\]")).cast("double"),
-        "named": before.rlike(NAMES + r"\W{0,6}$").cast("double"),
+        "named": before.rlike(rf"{NAMES}\W{{0,6}}$|{ASSIGNED}$").cast("double"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
     }).drop("_of", "_known")
 
