@@ -120,3 +120,11 @@ def test_footers_of_each_language_of_a_site_go(spark):
     got = {r.doc_id: r for r in line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
     for doc_id, text, _, _ in rows:
         assert got[doc_id].text == text.split("\n")[0] and got[doc_id].lines_dropped == text.count("\n")
+
+
+def test_footers_of_small_sites_go_but_versions_of_a_text_stay(spark):
+    story = "a long story of its own, number"
+    rows = [(10 * n + i, f"{story} {n} {i}\nImprint", "en", f"site of {n}") for n in (1, 2, 3, 4) for i in range(n)]
+    rows += [(100 + i, f"{story} one\nversion {i}", "en", "versions") for i in range(2)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: text.removesuffix("\nImprint") if 20 <= i < 100 else text for i, text, _, _ in rows}

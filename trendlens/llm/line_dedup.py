@@ -6,6 +6,10 @@ was fetched again and again does not turn its own text into boilerplate. The
 ratio is low because a site may hold several languages and sections, and a
 footer then stands on the pages of only one of them.
 
+On a site with fewer than `min_pages` pages, lines on nearly all of them go,
+unless these lines are most of the text: then the pages are versions of one
+text, and cutting what they share would leave nothing of it.
+
 Lines travel as 64-bit hashes. A line over max_ratio takes up at least that
 share of the site's pages, so a site has at most (lines per page / max_ratio)
 of them, and its list stays short however large the site is.
@@ -20,31 +24,37 @@ from trendlens.sources.storage import store_table
 
 MAX_RATIO = 0.01
 MIN_PAGES = 5
+SMALL_SITE_RATIO = 0.75
 
 
-def _line_hashes(text: Column) -> Column:
-    """A hash per line; lines differ only if they do so beyond white space at their ends."""
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
+def _lines(text: Column) -> Column:
+    """(line, chars): hash and length of each line; lines differ only if they do so beyond white space at their ends."""
+    return F.transform(F.split(text, "\n"), lambda line: F.struct(
+        F.xxhash64(F.trim(line)).alias("line"), F.length(F.trim(line)).alias("chars")))
 
 
 def site_boilerplate(docs: DataFrame, site_col: str, text_col: str, max_ratio: float = MAX_RATIO,
                      min_pages: int = MIN_PAGES) -> DataFrame:
     """(site, boilerplate): the hashes of each site's lines that are on over max_ratio of its pages.
 
-    Lines on fewer than `min_pages` pages stay, however small the site.
+    On sites of `min_pages` pages or more, lines on fewer pages than that stay.
     """
-    blank = F.xxhash64(F.lit(""))
     pages = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text")).where("text is not null")
     # One row per different page, however many copies there are.
     pages = store_table(
-        pages.select("site", F.xxhash64("text").alias("page"), F.array_distinct(_line_hashes(F.col("text"))).alias("lines"))
+        pages.select("site", F.xxhash64("text").alias("page"), F.array_distinct(_lines(F.col("text"))).alias("lines"))
         .groupBy("site", "page").agg(F.first("lines").alias("lines")), "site-lines")
-    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    lines = (pages.select("site", F.explode("lines").alias("line")).where(F.col("line") != blank)
-             .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
-    totals = totals.withColumnRenamed("site", "of")
-    return (lines.join(totals, F.col("site").eqNullSafe(F.col("of"))).where(F.col("n") > max_ratio * F.col("pages"))
-            .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
+    page_chars = F.aggregate("lines", F.lit(0).cast("bigint"), lambda total, x: total + x.chars)
+    totals = pages.groupBy(F.col("site").alias("of")).agg(F.count(F.lit(1)).alias("pages"), F.avg(page_chars).alias("page_chars"))
+    lines = (pages.select("site", F.inline("lines")).where("chars > 0")
+             .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"), F.max("chars").alias("chars")).where("n > 1"))
+    small = F.col("pages") < min_pages
+    shared = F.when(small, F.col("n") >= SMALL_SITE_RATIO * F.col("pages")).otherwise(
+        (F.col("n") >= min_pages) & (F.col("n") > max_ratio * F.col("pages")))
+    return (lines.join(totals, F.col("site").eqNullSafe(F.col("of"))).where(shared)
+            .groupBy("site").agg(F.collect_list("line").alias("boilerplate"), F.sum("chars").alias("chars"),
+                                 F.first("page_chars").alias("page_chars"), F.first(small).alias("small"))
+            .where("not small or chars <= page_chars / 2").select("site", "boilerplate"))
 
 
 def drop_site_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",
