@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm import (
-    line_dedup, line_labelling, ngram_quality, packing, simhash_dedup, source_mix, token_count, topk_search, warc,
+    benchmark_overlap, filter_audit, line_dedup, line_labelling, ngram_quality, packing, secret_labels,
+    secret_scan, simhash_dedup, source_mix, token_count, topk_search, warc,
 )
+from trendlens.sources.storage import store_table
 
 TOKEN_LIMIT = 4096
 QUERY_EVERY = 100
@@ -87,3 +89,23 @@ def known_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the benchmark passages, as a dictionary of ordinary text."""
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0))
     return read(spark, data_dir, "benchmark").select(words.alias("word")).distinct()
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they can run in."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and in how many items."""
+    marked = benchmark_overlap.mark_contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate secret in the documents, with the forest's verdict."""
+    findings = store_table(secret_scan.find_candidates(read(spark, data_dir, "documents")), "secret-candidates")
+    words = known_words(spark, data_dir)
+    labelled = store_table(secret_labels.labelled_findings(findings), "labelled-findings")
+    return secret_scan.judge(findings, words, secret_scan.train(labelled, words))
