@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -108,7 +109,7 @@ def test_site_boilerplate_goes_and_rare_lines_stay(spark):
     assert len(got) == len(rows)
     assert got[4].text == "story 4 of site a\n\nshared by two 2" and got[4].lines_dropped == 1 and got[4].line == 4
     assert got[120].text == "copied page\nwith its own text"
-    assert got[201].text == "Home | About\npage 1"
+    assert got[201].text == "page 1"
     assert got[300].text is None and got[300].lines_dropped == 0 and got[301].text == ""
     assert line_dedup.drop_site_boilerplate(docs.where(F.lit(False))).count() == 0
 
@@ -128,3 +129,37 @@ def test_footers_of_small_sites_go_but_versions_of_a_text_stay(spark):
     rows += [(100 + i, f"{story} one\nversion {i}", "en", "versions") for i in range(2)]
     got = {r.doc_id: r.text for r in line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
     assert got == {i: text.removesuffix("\nImprint") if 20 <= i < 100 else text for i, text, _, _ in rows}
+
+
+def test_articles_with_near_copies_stay_on_sites_of_any_size(spark):
+    """Each site has an article in several editions; the imprint, in two line endings, is on all other pages."""
+    article = "\n".join(f"line {k} of an article that was published again" for k in range(20))
+    rows, key = [], 0
+    for others, editions in ((2, 2), (5, 3), (100, 8), (9000, 900)):
+        texts = [f"{article}\nedition {i}" for i in range(editions)] + [
+            f"a story of its own, number {i}\nImprint" + "\r" * (i % 2) for i in range(others)]
+        rows += [(key + i, text, "en", f"site of {others}") for i, text in enumerate(texts)]
+        key += len(texts)
+    got = {r.doc_id: r.text for r in line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: text.split("\nImprint")[0] for i, text, _, _ in rows}
+
+
+def test_line_dedup_equals_the_rule_in_plain_python(spark):
+    rng = random.Random(8)
+    vocabulary = [f"sentence {k} {'x' * (k % 9)}" for k in range(60)]
+    rows = [(i, "\n".join(rng.choices(vocabulary, [90] * 2 + [1] * 58, k=rng.randrange(1, 9))), "en", f"s{i % 3}") for i in range(150)]
+    expected = {}
+    for site in ("s0", "s1", "s2"):
+        pages = {text: list(dict.fromkeys(text.split("\n"))) for _, text, _, s in rows if s == site}
+
+        def frequent(pages: dict, ratio: float = 0.01) -> set:
+            least = 1 + ratio * len(pages) + 2 * (ratio * len(pages)) ** 0.5
+            return {x for x, n in Counter(x for lines in pages.values() for x in lines).items() if n > max(least, 1)}
+
+        shared = frequent(pages)
+        own = {text: [x for x in lines if x in shared] for text, lines in pages.items()
+               if sum(len(x) for x in lines if x in shared) <= 0.75 * sum(map(len, lines))}
+        cut = frequent(own)
+        expected |= {i: "\n".join(x for x in text.split("\n") if x not in cut) for i, text, _, s in rows if s == site}
+    got = {r.doc_id: r.text for r in line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == expected and any(got[i] != text for i, text, _, _ in rows)
