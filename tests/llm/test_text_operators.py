@@ -132,6 +132,18 @@ def test_mix_comes_near_targets_and_repeats(spark):
     assert source_mix.mix_sources(odd_docs(spark)).count() == len(ODD) + 2
 
 
+def test_mix_takes_rows_that_share_an_id_one_by_one(spark):
+    rows = [(None if i % 2 else i, f"{i} " * 20, None, "ab"[i < 100]) for i in range(400)] + [(None, "same text", None, "b")] * 100
+    docs = spark.createDataFrame(rows, DOCS)
+    mix = source_mix.mix_sources(docs).persist()
+    for r in mix.groupBy("source").agg({"target": "max"}).collect():
+        taken = mix.where(mix.source == r.source).selectExpr("sum(copies * size)").first()[0]
+        assert abs(taken - r[1]) <= 20
+    words = source_mix.take_mix(docs.selectExpr("*", "'kept' as copies"), mix)
+    assert words.selectExpr("sum(size(split(trim(text), ' ')))").first() == mix.selectExpr("sum(copies * size)").first()
+    assert words.where("copies != 'kept'").isEmpty()
+
+
 def labelled_docs(spark, good_text, n=120):
     """Made-up documents: two thirds ordinary, one third broken in ways that the operators should notice."""
     rows, labels = [], []

@@ -15,7 +15,9 @@ misses its target by at most half of one document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.ordering import with_global_position
@@ -52,8 +54,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
 
 
 def _unit(doc: Column, chance: Column) -> Column:
-    return F.struct(doc["key"].alias("key"), doc["doc_id"].alias("doc_id"), doc["words"].alias("words"),
-                    chance.alias("chance"))
+    return F.struct(doc["key"].alias("key"), doc["row"].alias("row"), doc["words"].alias("words"), chance.alias("chance"))
 
 
 def _trade(state: Column, other: Column, seed: int) -> Column:
@@ -66,7 +67,7 @@ def _trade(state: Column, other: Column, seed: int) -> Column:
     rises = draw * (up + down) < down
 
     def outcome(settled: Column, copies: int, still: Column, chance: Column) -> Column:
-        done = F.array(F.struct(settled["doc_id"].alias("doc_id"), F.lit(copies).alias("extra")))
+        done = F.array(F.struct(settled["row"].alias("row"), F.lit(copies).alias("extra")))
         return F.struct(_unit(still, F.least(F.greatest(chance, F.lit(0.0)), F.lit(1.0))).alias("open"),
                         F.concat(state["done"], done).alias("done"))
 
@@ -77,69 +78,83 @@ def _trade(state: Column, other: Column, seed: int) -> Column:
 
 
 def _settle(units: DataFrame, seed: int) -> DataFrame:
-    """(source, doc_id, extra): whether each unit (source, doc_id, words > 0, 0 < chance < 1) gets one more copy."""
-    key = F.xxhash64("doc_id", F.lit(seed))
+    """(row, extra): whether each unit (source, row, key, words > 0, 0 < chance < 1) gets one more copy."""
+    key = F.xxhash64("key", F.lit(seed))
     most = units.groupBy("source").count().agg(F.max("count")).first()[0]
     if not most:
-        return units.select("source", "doc_id", F.lit(0).alias("extra"))
+        return units.select("row", F.lit(0).alias("extra"))
     groups = -(-most // GROUP)
     state = units.select("source", F.pmod(F.xxhash64(key), F.lit(groups)).alias("group"), F.struct(
-        key.alias("key"), "doc_id", F.col("words").cast("double").alias("words"), "chance").alias("unit"))
+        key.alias("key"), "row", F.col("words").cast("double").alias("words"), "chance").alias("unit"))
     settled = None
     while True:
         # Groups hold about GROUP units, as keys are dealt evenly.
         docs = F.array_sort(F.collect_list("unit"))
         start = F.struct(F.col("units")[0].alias("open"),
-                         F.array().cast("array<struct<doc_id:" + units.schema["doc_id"].dataType.simpleString()
-                                        + ",extra:int>>").alias("done"))
+                         F.array().cast("array<struct<row:bigint,extra:int>>").alias("done"))
         rest = F.slice("units", F.lit(2), F.greatest(F.size("units") - 1, F.lit(0)))
         level = store_table(
             state.groupBy("source", "group").agg(docs.alias("units"))
             .select("source", "group", F.aggregate(rest, start, lambda s, x: _trade(s, x, seed)).alias("state")),
             "mix-level")
-        done = level.select("source", F.explode("state.done").alias("d")).select("source", "d.doc_id", "d.extra")
+        done = level.select(F.inline("state.done"))
         settled = done if settled is None else settled.unionByName(done)
         if groups == 1:
-            last = level.select("source", "state.open.doc_id", F.round("state.open.chance").cast("int").alias("extra"))
+            last = level.select("state.open.row", F.round("state.open.chance").cast("int").alias("extra"))
             return settled.unionByName(last)
         groups = -(-groups // GROUP)
         state = level.select("source", F.pmod("group", F.lit(groups)).alias("group"), F.col("state.open").alias("unit"))
 
 
+def _nth() -> Column:
+    """Numbers the rows that are equal in all keys."""
+    return F.row_number().over(Window.partitionBy("source", "doc_id", "text_key").orderBy("text_key"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                 seed: int = 17) -> DataFrame:
     """How often the mix takes each document of (doc_id, source, text).
 
-    Returns doc_id, source, size (words split at ASCII white space, 0 for a
-    null text), source_size, target (both of the source, in words) and
-    copies. The same rows always give the same mix. Rows that share source
-    and doc_id are taken equally often. Documents without words take no part
-    in the trades.
+    Returns doc_id, source, text_key (a hash of the text), nth (from 1 among
+    rows equal in all of these), size (words split at ASCII white space, 0 for
+    a null text), source_size, target (both of the source, in words) and
+    copies. The same rows always give the same mix. Rows are taken one by one,
+    also if they share an id or have none. Documents without words take no
+    part in the trades.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD_START)), F.lit(0)).cast("bigint")
-    rows = store_table(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    rows = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), size.alias("size"))
+    rows = store_table(rows.withColumns({"nth": _nth(), "row": F.monotonically_increasing_id()}), "mix-sizes")
     targets = store_table(source_targets(
         rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "mix-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     of = targets.select(F.col("source").alias("of"), "source_size", "target", rate.alias("rate"))
     rows = rows.join(of, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    units = (rows.groupBy("source", "doc_id").agg(F.sum("size").alias("words"), F.first("rate").alias("rate"))
-             .select("source", "doc_id", "words", (F.col("rate") - F.floor("rate")).alias("chance"))
-             .where("words > 0 and chance > 0"))
-    extra = _settle(store_table(units, "mix-units"), seed).select(
-        F.col("source").alias("_source"), F.col("doc_id").alias("_doc_id"), "extra")
-    joined = rows.join(extra, F.col("source").eqNullSafe(F.col("_source"))
-                       & F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
+    units = rows.select("source", "row", F.xxhash64("doc_id", "text_key", "nth").alias("key"), F.col("size").alias("words"),
+                        (F.col("rate") - F.floor("rate")).alias("chance")).where("words > 0 and chance > 0")
+    joined = rows.join(_settle(store_table(units, "mix-units"), seed), "row", "left")
     copies = F.floor("rate").cast("int") + F.coalesce("extra", F.lit(0))
-    return joined.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return joined.select("doc_id", "source", "text_key", "nth", "size", "source_size", "target", copies.alias("copies"))
 
 
 def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of `docs`, each as often as `mix` takes it."""
-    copies = mix.where("copies > 0").groupBy(F.col("source").alias("_source"), F.col("doc_id").alias("_doc_id")).agg(
-        F.first("copies").alias("_copies"))
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
-    taken = rows.join(copies, F.col("_row.source").eqNullSafe(F.col("_source"))
-                      & F.col("_row.doc_id").eqNullSafe(F.col("_doc_id")))
-    again = taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_nth"))
+    """The rows of `docs`, each as often as `mix` takes it; `mix` is read several times and should be stored."""
+    keys = ["source", "doc_id", "text_key"]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "source", "doc_id",
+                       F.xxhash64("text").alias("text_key"))
+
+    def same(right: DataFrame, *more: str) -> tuple[DataFrame, Column]:
+        right = right.withColumnsRenamed({k: f"_{k}" for k in (*keys, *more)})
+        return right, reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in (*keys, *more)))
+
+    repeated = mix.where("nth = 2").select(*keys)
+    if repeated.isEmpty():
+        taken = rows.join(*same(mix.where("copies > 0").select(*keys, "copies")))
+    else:
+        # Only rows that are equal in all keys have to be numbered.
+        single = rows.join(*same(repeated), "left_anti").join(*same(mix.where("nth = 1 and copies > 0").select(*keys, "copies")))
+        several = rows.join(*same(repeated), "left_semi").withColumn("nth", _nth()).join(
+            *same(mix.where("copies > 0").select(*keys, "nth", "copies"), "nth"))
+        taken = single.select("_row", "copies").unionByName(several.select("_row", "copies"))
+    again = taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_nth"))
     return again.select(*(F.col(f"_row.`{c}`").alias(c) for c in docs.columns))
