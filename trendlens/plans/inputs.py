@@ -1,9 +1,11 @@
 """Loading the inputs shared by the jobs.
 
 Each job takes (spark, data_dir) where data_dir holds the raw Parquet
-tables. Derived inputs (the category lookup, prepared snapshots, the video
-tables, the daily snapshots) are built lazily from them, so Catalyst sees
-the whole plan and prunes columns down to the scan.
+tables. The video table and the split export records take a shuffle of all
+rows, so they are stored and used again while the input files stay the same.
+Other derived inputs (the category lookup, prepared snapshots, the daily
+snapshots) are built lazily, so Catalyst sees the whole plan and prunes
+columns down to the scan.
 """
 
 from __future__ import annotations
@@ -12,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators.categories import load_category_lookup
 from trendlens.operators.daily import daily_snapshots
+from trendlens.operators.exports import split_records
 from trendlens.operators.latest import build_video_table, country_latest_videos
 from trendlens.operators.prepare import prepare_snapshots
 from trendlens.sources import tables
+from trendlens.sources.storage import stored_once
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +46,15 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_video_table(prepared(spark, data_dir))
+    """The video table, which most analyses read; it is prepared once for the same input files."""
+    files = [tables.table_path(data_dir, name) for name in ("trending_snapshots", "category_docs")]
+    return stored_once(spark, "videos-1", files, lambda: build_video_table(prepared(spark, data_dir)))
+
+
+def split_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines as CSV records, split once for the same input files."""
+    return stored_once(spark, "split-exports-1", [tables.table_path(data_dir, "export_lines")],
+                       lambda: split_records(lines(spark, data_dir)))
 
 
 def country_videos(spark: SparkSession, data_dir: str) -> DataFrame:

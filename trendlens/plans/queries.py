@@ -27,12 +27,15 @@ from trendlens.plans import inputs as I
 from trendlens.plans import sql_parts as SQ
 from trendlens.plans import tables as TB
 from trendlens.streaming import snapshots as S
-from trendlens.sources.storage import result_path, write_result
+from trendlens.sources.storage import new_folder, record_result, write_result
 
 
 def _write(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
            partition_by: list[str] | None = None) -> DataFrame:
-    return write_result(df, result_path(spark, name, data_dir), partition_by)
+    path = new_folder(spark, name)
+    result = write_result(df, path, partition_by)
+    record_result(spark, name, data_dir, path)
+    return result
 
 
 # Preparation and the tables every analysis reads.
@@ -650,19 +653,31 @@ FROM fit WHERE n_points >= 3""")
 def parse_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed export records, written with a quarantine of malformed records.
 
-    Both tables are overwritten, so a rerun over the same files adds no rows.
+    Each run writes tables of its own, so a rerun over the same files adds no rows.
     """
-    records, quarantine = X.parse_export_files(I.lines(spark, data_dir))
+    records, quarantine = X.parse_export_files(I.lines(spark, data_dir), I.split_exports(spark, data_dir))
     _write(spark, data_dir, "export_quarantine", quarantine)
     return _write(spark, data_dir, "export_records", records)
 
 
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.export_file_report(I.lines(spark, data_dir))
+    return X.export_file_report(I.lines(spark, data_dir), I.split_exports(spark, data_dir))
 
 
 def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.export_column_types(X.parse_export_files(I.lines(spark, data_dir))[0])
+    return X.export_column_types(X.parse_export_files(I.lines(spark, data_dir), I.split_exports(spark, data_dir))[0])
+
+
+def load_typed_exports(spark: SparkSession, data_dir: str, types: dict[str, str] | None = None,
+                       infer: bool = False) -> DataFrame:
+    """All export files as one typed table, written with every value that does not fit its column's type.
+
+    `types` declares types by column name; with `infer`, they are taken from the values.
+    """
+    records = parse_export_files(spark, data_dir)
+    typed = _write(spark, data_dir, "typed_exports", X.typed_records(records, X.inferred_types(records) if infer else types))
+    _write(spark, data_dir, "typed_exports_misfits", X.misfit_values(records, typed, X.STANDARD_COLUMNS))
+    return typed
 
 
 def missing_export_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -723,8 +738,10 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_partitioned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared snapshots written partitioned by country and trending day."""
-    path = result_path(spark, "partitioned_snapshots", data_dir)
-    return TB.write_partitioned_snapshots(I.prepared(spark, data_dir), path)
+    path = new_folder(spark, "partitioned_snapshots")
+    counts = TB.write_partitioned_snapshots(I.prepared(spark, data_dir), path)
+    record_result(spark, "partitioned_snapshots", data_dir, path)
+    return counts
 
 
 def upsert_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -735,9 +752,10 @@ def upsert_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis, each result written under its name."""
-    root = result_path(spark, "trending_report", data_dir)
-    return TB.run_trending_report(I.raw(spark, data_dir), I.lookup(spark, data_dir),
-                                  I.stops(spark, data_dir), root)
+    root = new_folder(spark, "trending_report")
+    counts = TB.run_trending_report(I.raw(spark, data_dir), I.lookup(spark, data_dir), I.stops(spark, data_dir), root)
+    record_result(spark, "trending_report", data_dir, root)
+    return counts
 
 
 # Streams over the arriving snapshot rows.

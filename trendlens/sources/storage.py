@@ -11,6 +11,9 @@ Writes never remove what an earlier run or another program left: each
 application writes its results under a folder named after its application
 id, and a path is overwritten only if this application wrote it before
 (a rerun of the same step). Any other existing path makes the write fail.
+A log names the current result of each job and input; entries are made once a
+result is complete. Folders under trendlens/runs/ that no entry names are
+intermediate tables, which can be cleared away when their application has ended.
 """
 
 from __future__ import annotations
@@ -18,7 +21,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,27 +78,58 @@ def mark_written(spark: SparkSession, path: str) -> None:
     _WRITTEN.add((run_id(spark), os.path.abspath(path)))
 
 
-def result_path(spark: SparkSession, name: str, source: str) -> str:
-    """A new folder for result `name` computed from `source`, which becomes the current one.
+def _results_log(spark: SparkSession) -> str:
+    return f"{store_root(spark).rstrip('/')}/results"
 
-    Results of other inputs and of earlier runs stay where they are.
-    """
-    path = new_folder(spark, name)
-    row = spark.createDataFrame([(name, source, path)], "name string, source string, path string").withColumn(
-        "at", F.current_timestamp())
-    row.coalesce(1).write.mode("append").parquet(_results_log(spark))
-    return path
 
+def record_result(spark: SparkSession, name: str, source: str, path: str) -> None:
+    """Makes `path`, which must be complete, the current result `name` of `source`.
 
-def _results_log(spark: SparkSession) -> str:
-    return f"{store_root(spark).rstrip('/')}/results"
+    Results of other inputs and of earlier runs stay where they are.
+    """
+    row = spark.range(1).select(F.lit(name).alias("name"), F.lit(source).alias("source"), F.lit(path).alias("path"),
+                                F.current_timestamp().alias("at"))
+    row.coalesce(1).write.mode("append").partitionBy("name").parquet(_results_log(spark))
 
 
 def current_result(spark: SparkSession, name: str, source: str) -> str | None:
-    """The folder that the latest run of result `name` over `source` writes to."""
-    found = (spark.read.parquet(_results_log(spark)).where((F.col("name") == name) & (F.col("source") == source))
-             .orderBy(F.col("at").desc()).first())
-    return found and found["path"]
+    """The folder of the latest result `name` over `source` that was written in full; None if there is none."""
+    log = spark.read.schema("source string, path string, at timestamp, name string")
+    try:
+        found = log.parquet(_results_log(spark)).where((F.col("name") == name) & (F.col("source") == source))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    row = found.orderBy(F.col("at").desc()).first()
+    return row and row["path"]
+
+
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """Names the files under `paths` as they are now; another file, size or time of change gives another name."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    count, size, key = files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}-{size or 0}-{key or 0}"
+
+
+def stored_once(spark: SparkSession, name: str, paths: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """What `build` makes of the files under `paths`, computed only if no run has stored it for the same files.
+
+    `name` must change when `build` does. A result that was cleared away is computed again.
+    """
+    state = input_state(spark, *paths)
+    known = current_result(spark, name, state)
+    if known:
+        try:
+            return spark.read.parquet(known)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+    path = new_folder(spark, name)
+    result = write_result(build(), path)
+    record_result(spark, name, state, path)
+    return result
 
 
 def write_result(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlens.operators import exports
+from trendlens.sources.storage import store_table
+
 # The nineteen columns of a raw snapshot row, in delivery order.
 RAW_COLUMNS = [
     "video_id", "country", "trending_date", "title", "channel_title",
@@ -72,27 +75,45 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_lines")
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Reads snapshot CSV exports with a header, every column as text.
+def csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """(file_name, line_no, line): the numbered lines of text files; file_name is the whole path.
 
-    Quoted fields may hold newlines, commas and doubled quotes, so records
-    can span lines; `multi_line=True` handles that at the price of reading
-    each file in one task. Pass `multi_line=False` for exports known to keep
-    one record per line, which lets Spark split large files. All files
-    of `path` must have the same header; reading fails if one differs, so
-    values never land in another column. Columns are kept as strings; typing
-    happens later with null-on-failure casts.
+    Spark cuts large files into splits and reads them in parallel. Lines are
+    numbered within their split, after all lines of the splits before it.
+    """
+    place = [F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split")]
+    lines = store_table(spark.read.option("lineSep", "\n").text(path).select(
+        *place, F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")), "csv-lines")
+    splits = lines.groupBy("file_name", "split").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
+    nth = F.row_number().over(Window.partitionBy("file_name", "split").orderBy("at"))
+    return lines.withColumn("nth", nth).join(splits.withColumn("before", before).drop("n"), ["file_name", "split"]).select(
+        "file_name", (F.col("before") + F.col("nth")).alias("line_no"), "line")
+
+
+def scan_csv(spark: SparkSession, path: str | list[str], types: dict[str, str] | None = None,
+             infer: bool = False, drop_malformed: bool = False) -> DataFrame:
+    """Reads CSV exports with a header; quoted fields may hold newlines, commas and doubled quotes.
+
+    The files of `path` may list their columns in different orders or lack
+    some. Columns come in the order in which the files, by path, first name
+    them. All are text unless `types` names types for them, or `infer` is set
+    and the values of a column allow a type; a value that does not have the
+    form of its column's type becomes null. Unquoted empty fields are null, and
+    a carriage return before a line end is dropped.
+    A malformed record makes reading fail, or is left out on request. Large
+    files are read and parsed in parallel.
     """
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    split = store_table(exports.split_records(csv_lines(spark, path)), "csv-records")
+    headers = split.where("line_no = 1").groupBy("header").agg(F.min("file_name").alias("file")).orderBy("file").collect()
+    names = list(dict.fromkeys(name for row in headers for name in row["header"]))  # one row per layout
+    if not drop_malformed:
+        at = F.concat_ws(" ", F.lit("Malformed CSV record in"), "file_name", F.lit("at line"), "line_no")
+        split = split.where(F.when(~F.col("well_formed"), F.raise_error(at).cast("boolean")).otherwise(True))
+    records = split.where("well_formed and line_no > 1").select(*map(exports.column_of, names))
+    if infer:
+        types = exports.inferred_types(records, names) | (types or {})
+    return exports.typed_records(records, types).drop("misfits") if types else records
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType = CATEGORY_DOC_SCHEMA) -> DataFrame:
