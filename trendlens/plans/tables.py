@@ -4,10 +4,9 @@ video table, and the end-to-end report.
 All of them are safe to rerun and never remove what another run wrote. A
 rerun within the same application replaces what the first attempt wrote
 (for partitioned tables, only the partitions present in the new data). The
-incremental job appends what each run merges as a folder of its own and
-records it in its log once it is complete, so a stop at any point is resumed
-by redoing at most the run that was in progress; an interrupted attempt's
-folder is left unreferenced.
+incremental job adds what each run merges to a `ChangeStore` in one commit,
+so a stop at any point is resumed by redoing at most the run that was in
+progress.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ import hashlib
 import os
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,12 +25,13 @@ from trendlens.operators.latest import (
     VIDEO_COLUMNS, add_publish_parts, build_video_table, latest_per_key,
 )
 from trendlens.operators.prepare import PREPARED_COLUMNS, completeness_counts, prepare_snapshots
-from trendlens.sources.storage import mark_written, new_folder, save_mode, store_root, write_result
+from trendlens.sources.changes import ChangeStore
+from trendlens.sources.storage import mark_written, save_mode, store_root, store_table, write_result
 
 
 # Bumped whenever the layout of a stored table or stream state changes, so a
 # store written by an older layout is never resumed.
-STORE_LAYOUT = 4
+STORE_LAYOUT = 5
 
 
 def input_store(spark: SparkSession, name: str, data_dir: str, root: str | None = None) -> str:
@@ -59,45 +58,35 @@ def write_partitioned_snapshots(prepared: DataFrame, path: str) -> DataFrame:
     return stored.groupBy("country", "trending_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()), T.StructField("n_rows", T.LongType()),
-                           T.StructField("path", T.StringType())])
-
-
 def upsert_video_table(raw: DataFrame, lookup: DataFrame, store: str) -> DataFrame:
     """Merges raw rows by load date into the video table kept in `store`; returns the table.
 
-    The log `store/applied` has the number of raw rows merged for each load
-    date. Dates that have more rows now, or are new, are pending: their best
-    row per video is appended as a folder of its own, and then logged. So a
-    run writes in proportion to what arrived, and rows that come later for a
-    date that was merged before are not missed. The best of all appended
-    rows is the video table; merging a date again changes nothing. A stop
-    before the log entry leaves the date pending.
+    The store also has the number of raw rows merged for each load date, null
+    included. Dates that have more rows now, or are new, are pending: their
+    best row per video is added together with the new numbers. So a run
+    writes in proportion to what arrived, and rows that come later for a date
+    that was merged before are not missed. The best of all stored rows is the
+    video table; merging a date again changes nothing. A run that stops before
+    its commit leaves its dates pending.
     """
-    spark = raw.sparkSession
-    log_path = os.path.join(store, "applied")
-    try:
-        applied = spark.read.schema(_LOG_SCHEMA).parquet(log_path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        applied = spark.createDataFrame([], _LOG_SCHEMA)
     load_date = F.to_date("ingest_ts")
-    arrived = raw.groupBy(load_date.alias("batch_date")).agg(F.count(F.lit(1)).alias("n_now"))
-    merged = applied.groupBy("batch_date").agg(F.max("n_rows").alias("n_rows"))
-    # One row per calendar day.
-    pending = arrived.join(merged, "batch_date", "left").where(
-        F.coalesce("n_rows", F.lit(0)) < F.col("n_now")).collect()
-    if pending:
-        rows = raw.where(load_date.isin([r["batch_date"] for r in pending]))
-        path = new_folder(spark, "upserted-videos", store)
-        latest_per_key(prepare_snapshots(rows, lookup).select(*PREPARED_COLUMNS), ["video_id"]).write.parquet(path)
-        log = spark.createDataFrame([(r["batch_date"], r["n_now"], path) for r in pending], _LOG_SCHEMA)
-        log.coalesce(1).write.mode("append").parquet(log_path)
-    paths = {r["path"] for r in applied.select("path").distinct().collect()} | ({path} if pending else set())
-    if not paths:
+    kept = ChangeStore(raw.sparkSession, store, {
+        "videos": lambda df: latest_per_key(df, ["video_id"]),
+        "merged": lambda df: df.groupBy("batch_date").agg(F.max("n_rows").alias("n_rows"))})
+    pending = store_table(raw.groupBy(load_date.alias("batch_date")).agg(F.count(F.lit(1)).alias("n_rows")), "arrived")
+    merged = kept.read("merged")
+    if merged is not None:
+        done = merged.withColumnsRenamed({"batch_date": "_date", "n_rows": "_n"})
+        pending = pending.join(done, F.col("batch_date").eqNullSafe(F.col("_date")) & (F.col("_n") >= F.col("n_rows")), "left_anti")
+    dates = [r["batch_date"] for r in pending.select("batch_date").collect()]  # one row per calendar day
+    if dates:
+        arrived = load_date.isin([d for d in dates if d])
+        rows = raw.where((arrived | load_date.isNull()) if None in dates else arrived)
+        best = latest_per_key(prepare_snapshots(rows, lookup).select(*PREPARED_COLUMNS), ["video_id"])
+        kept.commit(kept.last_batch() + 1, {"videos": best, "merged": pending})
+    best = kept.read("videos")
+    if best is None:
         return build_video_table(prepare_snapshots(raw, lookup).select(*PREPARED_COLUMNS))
-    best = spark.read.parquet(*sorted(paths))
     return add_publish_parts(latest_per_key(best, ["video_id"])).select(*VIDEO_COLUMNS)
 
 

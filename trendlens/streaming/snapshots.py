@@ -4,11 +4,10 @@ Raw snapshot files land in a folder; `read_snapshot_stream` reads them as a
 file stream. Every job keeps its state in a checkpoint under its own store
 folder, so a stopped job restarts from its last committed micro-batch.
 
-Each micro-batch appends its own changes to a `ChangeStore` inside
-`foreachBatch`: the tables first, the batch id last. A batch replayed after
-a failure finds its id in the log and is skipped, or, if it never reached
-the log, is computed again, so results are exact across restarts. Results
-are merged on reading. No state is forgotten, so a row counts however late
+Each micro-batch adds its own changes to a `ChangeStore` inside
+`foreachBatch`. A batch replayed after a failure finds its number in the
+store and is skipped, or, if it was never committed, is computed again, so
+results are exact across restarts. Results are merged on reading. No state is forgotten, so a row counts however late
 it arrives.
 """
 
@@ -17,16 +16,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trendlens.operators.latest import VIDEO_COLUMNS, add_publish_parts, latest_per_key
 from trendlens.operators.prepare import PREPARED_COLUMNS, prepare_snapshots
 from trendlens.operators.terms import term_frequencies, video_terms
+from trendlens.sources.changes import ChangeStore
+from trendlens.sources.storage import store_table
 from trendlens.sources.tables import RAW_COLUMNS, RAW_SCHEMA
-from trendlens.sources.storage import run_id, write_result
+
 
 def read_snapshot_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,65 +42,23 @@ def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(RAW_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                           T.StructField("run", T.StringType())])
+Merge = Callable[[DataFrame], DataFrame]
 
 
-class ChangeStore:
-    """Named tables kept as the changes of each micro-batch, plus a commit log.
+def _run(stream: DataFrame, kept: ChangeStore, changes: Callable[[DataFrame], dict[str, DataFrame]], store: str) -> None:
+    """Runs the stream over everything that has arrived, adding what `changes` makes of each batch to `kept`."""
 
-    A batch writes only its own changes, so its cost follows its size, and a
-    table is the union of the changes of all committed batches. Each folder
-    carries the id of the run that wrote it, and the log records that run
-    with the batch id: a batch replayed by a later run writes beside an
-    interrupted attempt instead of removing it.
-    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if kept.last_batch() < batch_id:
+            kept.commit(batch_id, changes(batch))
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.log_path = os.path.join(root, "_commits")
-
-    def _commits(self) -> list[tuple[int, str]]:
-        """(batch id, run) of every commit; one row per micro-batch, so small."""
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).distinct().collect()
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return []
-            raise
-        return sorted((r["batch_id"], r["run"]) for r in rows)
-
-    def _path(self, table: str, batch_id: int, run: str) -> str:
-        return os.path.join(self.root, table, f"batch_id={batch_id}", f"run={run}")
-
-    def read(self, table: str) -> DataFrame | None:
-        """The changes of all committed batches; None before the first."""
-        paths = [self._path(table, *commit) for commit in self._commits()]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def apply(self, changes: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:
-        """A foreachBatch function that stores what `changes` makes of a batch, once per batch id."""
-
-        def run(batch: DataFrame, batch_id: int) -> None:
-            if any(done >= batch_id for done, _ in self._commits()):
-                return
-            for table, df in changes(batch).items():
-                write_result(df, self._path(table, batch_id, run_id(self.spark)))
-            self.spark.createDataFrame([(batch_id, run_id(self.spark))], _LOG_SCHEMA).write.mode(
-                "append"
-            ).parquet(self.log_path)
-
-        return run
-
-
-def _run(stream: DataFrame, changes: Callable[[DataFrame], dict[str, DataFrame]], store: str) -> ChangeStore:
-    """Runs the stream over everything that has arrived; returns the store with its changes."""
-    kept = ChangeStore(stream.sparkSession, os.path.join(store, "tables"))
-    query = (stream.writeStream.foreachBatch(kept.apply(changes))
-             .option("checkpointLocation", os.path.join(store, "checkpoint")).trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(add).option("checkpointLocation", os.path.join(store, "checkpoint"))
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return kept
+
+
+def _sums(keys: list[str], count: str) -> Merge:
+    return lambda df: df.groupBy(*keys).agg(F.sum(count).alias(count))
 
 
 def maintain_video_table(stream: DataFrame, lookup: DataFrame, stop_terms: DataFrame,
@@ -110,36 +67,63 @@ def maintain_video_table(stream: DataFrame, lookup: DataFrame, stop_terms: DataF
 
     Each micro-batch stores its best row per video. The best of those under
     the video table's ordering is the table, whatever order rows came in.
-    Returns (videos, term counts) as of the end of the run.
+    Word counts are kept as signed changes: if a video's row is replaced, the
+    words of its old tags are withdrawn and those of the new tags added, so
+    only the videos of a batch are counted. A batch uses the lookup and the
+    stop words as they are when it runs. Returns (videos, term counts) as of
+    the end of the run.
     """
-    def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"videos": latest_per_key(prepare_snapshots(batch, lookup).select(*PREPARED_COLUMNS), ["video_id"])}
+    spark = stream.sparkSession
+    kept = ChangeStore(spark, os.path.join(store, "tables"), {
+        "videos": lambda df: latest_per_key(df, ["video_id"]), "terms": _sums(["term"], "n")})
+
+    def words(videos: DataFrame, sign: int) -> DataFrame:
+        return term_frequencies(video_terms(videos, [], stop_terms)).withColumn("n", F.col("n") * sign)
 
-    best = _run(stream, changes, store).read("videos")
-    if best is None:
-        best = prepare_snapshots(stream.sparkSession.createDataFrame([], RAW_SCHEMA), lookup).select(*PREPARED_COLUMNS)
+    def changes(batch: DataFrame) -> dict[str, DataFrame]:
+        best = store_table(latest_per_key(prepare_snapshots(batch, lookup).select(*PREPARED_COLUMNS), ["video_id"]), "batch-videos")
+        stored = kept.read("videos")
+        if stored is None:
+            return {"videos": best, "terms": words(best, 1)}
+        before = store_table(latest_per_key(stored.join(best.select("video_id"), "video_id", "left_semi")
+                                            .select(*PREPARED_COLUMNS), ["video_id"]), "videos-before")
+        now = latest_per_key(before.unionByName(best), ["video_id"])
+        return {"videos": best, "terms": _sums(["term"], "n")(words(now, 1).unionByName(words(before, -1))).where("n != 0")}
+
+    _run(stream, kept, changes, store)
+    best, terms = kept.read("videos"), kept.read("terms")
+    if best is None or terms is None:
+        best = prepare_snapshots(spark.createDataFrame([], RAW_SCHEMA), lookup).select(*PREPARED_COLUMNS)
+        terms = words(best, 1)
     videos = add_publish_parts(latest_per_key(best, ["video_id"])).select(*VIDEO_COLUMNS)
-    return videos, term_frequencies(video_terms(videos, [], stop_terms))
+    return videos, _sums(["term"], "n")(terms).where("n != 0")
 
 
 def dedupe_stream(stream: DataFrame, store: str) -> DataFrame:
     """Stores each distinct raw row once, however late a copy comes.
 
-    Copies share their load time, so a batch is compared only with stored
-    rows of its own load days, by a hash of the row. Returns the stored table.
+    Copies share their load time. Stored rows lie in a folder per load day,
+    and a batch is compared only with those of its own days, by a hash of all
+    columns. Returns the stored table.
     """
     spark = stream.sparkSession
-    kept = ChangeStore(spark, os.path.join(store, "tables"))
+    kept = ChangeStore(spark, os.path.join(store, "tables"), {"raw": lambda df: df}, {"raw": "_day"})
 
     def keyed(df: DataFrame) -> DataFrame:
-        row = F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"})
-        return df.withColumns({"_day": F.to_date("ingest_ts"), "_row": F.sha2(row, 256)})
+        # As text, the load time keeps its microseconds.
+        row = F.struct(*(F.col(c).cast("string").alias(c) for c in RAW_COLUMNS))
+        day = F.coalesce(F.unix_date(F.to_date("ingest_ts")), F.lit(-1))
+        return df.withColumns({"_day": day, "_row": F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)})
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        new, stored = keyed(batch.select(*RAW_COLUMNS)).dropDuplicates(["_day", "_row"]), kept.read("raw")
-        return {"raw": new if stored is None else new.join(stored.select("_day", "_row"), ["_day", "_row"], "left_anti")}
-
-    stored = _run(stream, changes, store).read("raw")
+        new, stored = keyed(batch.select(*RAW_COLUMNS)).dropDuplicates(["_row"]), kept.read("raw")
+        if stored is None:
+            return {"raw": new}
+        days = [r["_day"] for r in new.select("_day").distinct().collect()]  # one row per calendar day
+        return {"raw": new.join(stored.where(F.col("_day").isin(days)).select("_row"), "_row", "left_anti")}
+
+    _run(stream, kept, changes, store)
+    stored = kept.read("raw")
     return spark.createDataFrame([], RAW_SCHEMA) if stored is None else stored.select(*RAW_COLUMNS)
 
 
@@ -154,7 +138,9 @@ def country_day_counts_stream(stream: DataFrame, lookup: DataFrame, store: str)
         dated = prepare_snapshots(batch, lookup).where(F.col("trending_date").isNotNull())
         return {"keys": dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))}
 
-    stored = _run(stream, changes, store).read("keys")
+    kept = ChangeStore(stream.sparkSession, os.path.join(store, "tables"), {"keys": _sums(keys, "n_rows")})
+    _run(stream, kept, changes, store)
+    stored = kept.read("keys")
     if stored is None:
         return stream.sparkSession.createDataFrame(
             [], "country string, trending_date date, n_videos bigint, n_rows bigint")
@@ -165,14 +151,19 @@ def country_day_counts_stream(stream: DataFrame, lookup: DataFrame, store: str)
 def hourly_ingest_counts_stream(stream: DataFrame, store: str) -> DataFrame:
     """Raw rows, resent rows and distinct files per country in each whole hour of load time.
 
-    Each micro-batch stores its row count per (country, hour, file).
+    Each micro-batch stores its row count per (country, hour, file). Load
+    times have no time zone, so hours are cut without regard to the session's.
     """
-    hour = F.date_trunc("hour", "ingest_ts").cast("timestamp_ntz").alias("window_start")
+    parts = (part("ingest_ts") for part in (F.year, F.month, F.day, F.hour))
+    hour = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0)).alias("window_start")
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         return {"files": batch.groupBy("country", hour, "source_file").agg(F.count(F.lit(1)).alias("n"))}
 
-    stored = _run(stream, changes, store).read("files")
+    kept = ChangeStore(stream.sparkSession, os.path.join(store, "tables"), {
+        "files": _sums(["country", "window_start", "source_file"], "n")})
+    _run(stream, kept, changes, store)
+    stored = kept.read("files")
     if stored is None:
         return stream.sparkSession.createDataFrame(
             [], "country string, window_start timestamp_ntz, n_rows bigint, n_resend bigint, n_files bigint")
