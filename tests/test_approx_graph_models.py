@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from trendlens.operators import approx as AP
 from trendlens.operators import models as M
+from trendlens.operators.analysis import publish_hour_counts
 from trendlens.operators.categories import load_category_lookup
 from trendlens.operators.daily import daily_snapshots, daily_view_gains, trend_propagation
 from trendlens.operators.graph import country_lead_rank, pagerank
@@ -21,6 +22,7 @@ from trendlens.operators.latest import build_video_table
 from trendlens.operators.prepare import prepare_snapshots
 from trendlens.operators.similarity import near_duplicate_titles
 from trendlens.operators.terms import tag_term_counts
+from trendlens.plans import inputs as I
 from trendlens.plans import queries as Q
 
 
@@ -181,7 +183,9 @@ def test_models_hold_together(spark, tables, data_root):
     clusters = M.engagement_clusters(videos, k=4).collect()
     assert {r.cluster for r in clusters} <= set(range(4))
     assert len({r.video_id for r in clusters}) == len(clusters)
-    topics = M.tag_topics(videos, stops, k=4, max_iter=5).collect()
+    rare = videos.limit(2).withColumns({"video_id": F.concat(F.lit("made-up-"), "video_id"), "tags": F.lit("12")})
+    topics = M.tag_topics(videos.unionByName(rare), stops, k=4, max_iter=5).collect()
+    assert len(topics) == videos.count() + 2 and sum(r.topic_mix == [0.25] * 4 for r in topics) >= 2
     for r in topics:
         assert sum(r.topic_mix) == pytest.approx(1.0, abs=1e-6)
         assert r.top_topic == max(range(4), key=lambda i: r.topic_mix[i])
@@ -200,13 +204,18 @@ def test_models_hold_together(spark, tables, data_root):
 @pytest.mark.parametrize("tz", ["America/New_York", "Asia/Kolkata"])
 def test_results_ignore_session_time_zone(spark, data_root, tz):
     d = os.path.join(data_root, "odd")
-    before = Q.build_video_table(spark, d).collect()
-    hours = Q.publish_hour_counts(spark, d).collect()
+
+
+    def videos():  # the jobs would use the table stored before
+        return build_video_table(I.prepared(spark, d))
+
+    before = videos().collect()
+    hours = publish_hour_counts(videos()).collect()
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", tz)
     try:
-        assert same_rows(Q.build_video_table(spark, d).collect(), before)[0]
-        assert same_rows(Q.publish_hour_counts(spark, d).collect(), hours)[0]
+        assert same_rows(videos().collect(), before)[0]
+        assert same_rows(publish_hour_counts(videos()).collect(), hours)[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 

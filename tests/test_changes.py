@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
-from trendlens.operators.latest import build_video_table
+from trendlens.operators.latest import VIDEO_COLUMNS, build_video_table, video_table_changes
+from trendlens.operators.ordering import exact_medians
 from trendlens.operators.prepare import prepare_snapshots
 from trendlens.operators.terms import tag_term_counts
 from trendlens.plans import inputs as I
@@ -131,3 +133,27 @@ def test_a_failed_job_leaves_the_previous_result_current(spark):
     with pytest.raises(Exception):
         stored_once(spark, "test-result", ["/no/such/folder"], lambda: spark.range(1))
     assert current_result(spark, "test-result", "here") == path
+
+
+def test_change_feed_leads_to_the_table_of_every_load_date(spark, odd_loads):
+    raw, lookup, _ = odd_loads
+    loaded = raw.withColumn("load_date", F.to_date("ingest_ts")).where("load_date is not null")
+    feed = video_table_changes(prepare_snapshots(loaded, lookup, [F.col("load_date")])).collect()
+    dates = sorted(r.load_date for r in loaded.select("load_date").distinct().collect())
+    for date in (dates[0], dates[len(dates) // 2], dates[-1]):
+        want = build_video_table(prepare_snapshots(loaded.where(F.col("load_date") <= date), lookup)).collect()
+        rows = {}
+        for r in sorted((r for r in feed if r.load_date <= date), key=lambda r: r.load_date):
+            row, before = tuple(r)[3:], rows.get(r.video_id)
+            assert (r.change == "insert") == (before is None)
+            assert r.changed == ([c for c, x, y in zip(VIDEO_COLUMNS, row, before) if x != y] if before else [])
+            assert before is None or r.changed
+            rows[r.video_id] = row
+        assert rows == {r.video_id: tuple(r) for r in want}
+
+
+def test_medians_of_values_that_most_rows_share(spark):
+    values = {"tied": [2.0] * 500 + [1.0, 3.0, None], "even": [1.0] * 3 + [4.0] * 3, "one": [7.5], None: [5.0, 1.0, 9.0], "none": [None]}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "key string, v double")
+    got = {r.key: r.median for r in exact_medians(rows.repartition(5), ["key"], "v", "median").collect()}
+    assert got == {k: statistics.median(x for x in vs if x is not None) for k, vs in values.items() if k != "none"}

@@ -63,3 +63,28 @@ def country_latest_videos(prepared: DataFrame) -> DataFrame:
     latest = latest_per_key(prepared.select(*PREPARED_COLUMNS), ["country", "video_id"])
     cols = ["country", "video_id"] + [c for c in VIDEO_COLUMNS if c not in ("country", "video_id")]
     return add_publish_parts(latest).select(*cols)
+
+
+def video_table_changes(prepared: DataFrame) -> DataFrame:
+    """What each day's load changed in the video table, from prepared snapshots with their `load_date`.
+
+    One row per load date and video whose row is new or differs from that of
+    the day before: load_date, change (insert or update), changed (the
+    columns that differ) and the new row. Rows without a load date are left
+    out. A video first comes down to its best row per load date; the table's
+    row changes on dates whose best row ranks before all earlier ones.
+    """
+    best = latest_per_key(prepared.where("load_date is not null"), ["video_id", "load_date"])
+    by_date = Window.partitionBy("video_id").orderBy("load_date")
+    # Rows of one rank are equal in every column.
+    ranked = best.withColumn("_rank", F.rank().over(Window.partitionBy("video_id").orderBy(*latest_order())))
+    earlier = F.min("_rank").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    new = ranked.withColumn("_earlier", earlier).where("_earlier is null or _rank < _earlier")
+    rows = add_publish_parts(new).select("load_date", *VIDEO_COLUMNS)
+    rows = rows.withColumn("_before", F.lag(F.struct(*VIDEO_COLUMNS)).over(by_date))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in VIDEO_COLUMNS]
+    first = F.col("_before").isNull()
+    return rows.select(
+        "load_date", F.when(first, "insert").otherwise("update").alias("change"),
+        F.when(first, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs))).alias("changed"),
+        *VIDEO_COLUMNS)

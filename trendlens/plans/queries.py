@@ -127,7 +127,7 @@ FROM prepared""")
 
 def build_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One latest row per video, written as the table every analysis reads."""
-    return _write(spark, data_dir, "videos", I.videos(spark, data_dir))
+    return I.videos(spark, data_dir)
 
 
 BUILD_VIDEO_TABLE_SQL = SQ.with_ctes(SQ.VIDEOS, "SELECT * FROM videos")
@@ -750,6 +750,13 @@ def upsert_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.upsert_video_table(I.raw(spark, data_dir), I.lookup(spark, data_dir), store)
 
 
+def video_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's load changed in the video table, written as a table of its own by every run."""
+    load_date = F.to_date("ingest_ts").alias("load_date")
+    prepared = P.prepare_snapshots(I.raw(spark, data_dir), I.lookup(spark, data_dir), [load_date])
+    return _write(spark, data_dir, "video_table_changes", L.video_table_changes(prepared))
+
+
 def run_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis, each result written under its name."""
     root = new_folder(spark, "trending_report")
