@@ -26,14 +26,12 @@ from trendlens.sources.storage import store_table
 WINDOW, SHINGLE = 10, 5
 BROADCAST_ROWS = 1_000_000  # of one or two numbers each
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD_START = f"(?<![^{_BETWEEN_WORDS}])[^{_BETWEEN_WORDS}]"
 _DOC = ["doc_id", "text_key"]
 
 
 def _words(text: Column) -> Column:
     """Runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z in lower case."""
-    return F.array_remove(F.split(F.translate(text, _CAPITALS, _SMALL), f"[{_BETWEEN_WORDS}]+"), "")
+    return F.array_remove(F.split(F.translate(text, _CAPITALS, _SMALL), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def _runs(words: Column, size: Column) -> Column:
@@ -55,22 +53,26 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
         "item_id", F.col("w.run").alias("words")).distinct()
 
 
-def find_passages(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """(doc_id, text_key, start, words): where each of `windows` (words) stands in `docs`.
+def find_passages(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sizes, passages): how many words `docs` have, and where each of `windows` (words) stands in them.
 
-    text_key is a hash of the text, which tells rows with one id apart.
+    sizes has (doc_id, text_key, n_words) for every row, passages (doc_id,
+    text_key, start, words). text_key is a hash of the text, which tells rows
+    with one id apart.
     """
     size = F.least(F.size("words"), F.lit(SHINGLE))
     parts = store_table(windows.select("words").distinct().select("words", size.alias("k"), F.inline(
         _shingles(F.col("words"), size))), "window-shingles")
     # At most SHINGLE lengths, of which most benchmarks have one.
     lengths = [r["k"] for r in parts.select("k").distinct().collect()]
-    wanted = broadcast_if_bounded(parts.select("shingle").distinct(), BROADCAST_ROWS)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("all"))
-    every = F.concat(*(_shingles(F.col("all"), F.lit(k)) for k in lengths)) if lengths else F.array().cast(
-        "array<struct<at:int,shingle:bigint>>")
-    found = store_table(texts.select(*_DOC, F.size("all").alias("n_words"), F.inline(every))
-                        .join(wanted, "shingle", "left_semi").distinct(), "shared-shingles")
+    wanted = broadcast_if_bounded(parts.select("shingle", F.lit(True).alias("wanted")).distinct(), BROADCAST_ROWS)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.coalesce("text", F.lit(""))).alias("all"))
+    # Place 0 stands for the document, so that one pass over the texts also counts their words.
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.col("text_key").alias("shingle")))
+    every = F.concat(whole, *(_shingles(F.col("all"), F.lit(k)) for k in lengths))
+    kept = store_table(texts.select(*_DOC, F.size("all").alias("n_words"), F.inline(every)).join(wanted, "shingle", "left")
+                       .where("wanted or at = 0").drop("wanted"), "shared-shingles")
+    found = kept.where("at > 0")
 
     counts = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
     ranked = parts.join(broadcast_if_bounded(counts, BROADCAST_ROWS), "shingle", "left")
@@ -88,7 +90,7 @@ def find_passages(docs: DataFrame, windows: DataFrame) -> DataFrame:
                          & (F.col("_at") == at) & (F.col("_shingle") == F.col(shingle)), "left_semi")
 
     verified = standing(standing(candidates, "first", F.col("start")), "last", F.col("start") + F.col("last_at") - 1)
-    return verified.select(*_DOC, "start", "words")
+    return kept.where("at = 0").select(*_DOC, "n_words"), verified.select(*_DOC, "start", "words").distinct()
 
 
 def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -101,18 +103,17 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
     get equal results.
     """
     windows = store_table(item_windows(items, window), "item-windows")
-    passages = store_table(find_passages(docs, windows), "passages")
+    sizes, passages = find_passages(docs, windows)
+    passages = store_table(passages, "passages")
     words = passages.select(*_DOC, F.explode(F.sequence("start", F.col("start") + F.size("words") - 1)).alias("at"))
     hits = words.distinct().groupBy(*_DOC).agg(F.count(F.lit(1)).alias("n_hit"))
     named = windows.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), "words")
-    ids = passages.select(*_DOC, "words").distinct().join(broadcast_if_bounded(named), "words").groupBy(*_DOC).agg(
+    ids = passages.select(*_DOC, "words").join(broadcast_if_bounded(named), "words").groupBy(*_DOC).agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     same = [F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t"))]
     hits, ids = (store_table(x.withColumnsRenamed({"doc_id": "d", "text_key": "t"}), "overlap") for x in (hits, ids))
-    counted = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(
-        F.regexp_count("text", F.lit(_WORD_START)), F.lit(0)).cast("bigint").alias("n_words"))
-    joined = counted.join(hits, same, "left").drop("d", "t").join(ids, same, "left").drop("d", "t")
+    joined = sizes.join(hits, same, "left").drop("d", "t").join(ids, same, "left").drop("d", "t")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("bigint")
-    return joined.select("doc_id", "n_words", n_hit.alias("n_hit"),
+    return joined.select("doc_id", F.col("n_words").cast("bigint").alias("n_words"), n_hit.alias("n_hit"),
                          F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                          (n_hit > 0).alias("contaminated"))
