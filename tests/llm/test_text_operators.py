@@ -163,6 +163,17 @@ def test_line_labels_tell_content_from_boilerplate(spark, good_text):
     assert all(got[i].kept == (i % 3 > 0) for i in range(60, 120))
 
 
+def test_line_labels_change_within_a_document(spark, good_text):
+    """Junk lines made up for the test follow or lead good text."""
+    docs, labels, _ = labelled_docs(spark, good_text)
+    model = line_labelling.train(docs, labels)
+    junk = next(r.text for r in docs.where("doc_id % 3 = 0").collect()).split("\n")[:10]
+    good = [good_text(12) for _ in range(10)]
+    for text, want in ((good + junk, [0] * len(good) + [1] * len(junk)), (junk + good, [1] * len(junk) + [0] * len(good))):
+        got = model.decode(line_labelling.read_text("\n".join(text))[1])
+        assert sum(a != b for a, b in zip(got, want)) <= 1
+
+
 def test_rule_counts_equal_brute_force(spark):
     texts = [*ODD[:6], "a b c d a b c e\na b c\n a b c\na b c\n\n#x *$% &|<>", "w x y z " * 30]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)

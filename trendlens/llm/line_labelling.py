@@ -114,22 +114,39 @@ def read_text(text: str | None) -> tuple[TextFacts, np.ndarray, np.ndarray]:
     return facts, np.array(rows, dtype=float).reshape(-1, len(FEATURES)), np.array(sizes, dtype=np.int64)
 
 
+def _joined(documents: list[tuple[np.ndarray, int]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Documents with a label for each line, followed by pairs of a good and a bad one in turn as one document.
+
+    Without the pairs, the field would never see a label change within a text.
+    """
+    half = TRAINING_LINES // 2
+    whole = [(x[:TRAINING_LINES], np.full(min(len(x), TRAINING_LINES), y)) for x, y in documents]
+    good, bad = ([x[:half] for x, y in documents if y == kind] for kind in (0, 1))
+    pairs = []
+    for i in range(max(len(good), len(bad))):
+        parts = [(good[i % len(good)], 0), (bad[i % len(bad)], 1)][::1 if i % 2 else -1]
+        pairs.append((np.concatenate([x for x, _ in parts]), np.concatenate([np.full(len(x), y) for x, y in parts])))
+    return whole + pairs
+
+
 def fit(documents: list[tuple[np.ndarray, int]]) -> LineModel:
     """Trains the field by gradient ascent on the likelihood of (line features, label of all lines) pairs."""
-    documents = [(x[:TRAINING_LINES], y) for x, y in documents if len(x)]
+    documents = [(x, y) for x, y in documents if len(x)]
     if len({y for _, y in documents}) < 2:
         return LineModel.all_content()
+    documents = _joined(documents)
     n, longest = len(documents), max(len(x) for x, _ in documents)
     x = np.zeros((n, longest, len(FEATURES)))
-    real = np.zeros((n, longest), dtype=bool)
-    label = np.array([y for _, y in documents])
-    for i, (lines, _) in enumerate(documents):
-        x[i, :len(lines)], real[i, :len(lines)] = lines, True
-    each = 1 / np.bincount(label)[label] / 2  # both kinds of documents weigh the same
-    model, speed = LineModel(np.zeros(len(FEATURES)), np.zeros((2, 2))), [0.0, 0.0]
+    real, label = np.zeros((n, longest), dtype=bool), np.zeros((n, longest), dtype=int)
+    for i, (lines, labels) in enumerate(documents):
+        x[i, :len(lines)], real[i, :len(lines)], label[i, :len(lines)] = lines, True, labels
     lines = real.sum(1)
+    # Good, bad and joined documents weigh the same.
+    kind = np.sign(label.sum(1)) + (label.sum(1) == lines)
+    each = 1 / np.bincount(kind)[kind] / 3
     given = np.zeros((2, 2))
-    np.add.at(given, (label, label), each * (lines - 1) / lines)
+    np.add.at(given, (label[:, :-1], label[:, 1:]), (each / lines)[:, None] * real[:, 1:])
+    model, speed = LineModel(np.zeros(len(FEATURES)), np.zeros((2, 2))), [0.0, 0.0]
     for _ in range(TRAINING_STEPS):
         score = np.stack([np.zeros((n, longest)), x @ model.weights], axis=2)
         forward, backward = np.zeros((n, longest, 2)), np.zeros((n, longest, 2))
@@ -143,7 +160,7 @@ def fit(documents: list[tuple[np.ndarray, int]]) -> LineModel:
         whole = np.logaddexp.reduce(forward[:, -1], axis=1)
         is_boilerplate = np.exp(forward[..., 1] + backward[..., 1] - whole[:, None]) * real
         share = each / lines
-        gradient = np.einsum("n,nt,ntf->f", share, label[:, None] * real - is_boilerplate, x)
+        gradient = np.einsum("n,nt,ntf->f", share, label - is_boilerplate, x)
         pairs = (forward[:, :-1, :, None] + model.moves + (score + backward)[:, 1:, None, :] - whole[:, None, None, None])
         expected = np.einsum("n,ntab->ab", share, np.exp(pairs) * real[:, 1:, None, None])
         speed = [0.9 * speed[0] + gradient - 1e-3 * model.weights, 0.9 * speed[1] + given - expected - 1e-3 * model.moves]

@@ -238,9 +238,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Adds sequence_id and offset (both bigint) to pieces of 1 to `capacity` tokens, given by `length`.
 
     The pieces of a sequence follow each other without gaps from offset 0.
-    All other columns are kept, but for the names _task, _place and _before.
-    An empty table stays empty.
+    All other columns are kept, but for the names _task, _place and _before;
+    columns named sequence_id and offset are replaced. An empty table stays
+    empty.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     spark = pieces.sparkSession
     numbered = pieces.withColumn("_task", F.spark_partition_id()).withColumn("_place", _rank_in_task(capacity)("length"))
     stored = store_from_texts(numbered, "packing-pieces")

@@ -98,12 +98,16 @@ def train(labelled: DataFrame, words: DataFrame, trees: int = 30, depth: int = 8
 
 def judge(findings: DataFrame, words: DataFrame, model: RandomForestClassificationModel | None,
           threshold: float = 0.5) -> DataFrame:
-    """Adds `probability` of being a secret, and `is_secret`, to findings.
+    """Adds `probability` of being a secret, and `is_secret`, to findings, in place of columns so named.
 
     Without a model nothing is ruled out: probability is null, is_secret true.
     """
     if model is None:
         return findings.withColumns({"probability": F.lit(None).cast("double"), "is_secret": F.lit(True)})
-    rows = VectorAssembler(**_assembler).transform(with_features(findings, words))
-    scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
-    return scored.select(*findings.columns, "probability", (F.col("probability") >= threshold).alias("is_secret"))
+    # Other columns wait in a struct, as they may be named like a feature.
+    whole = F.struct(*(F.col(f"`{c}`") for c in findings.columns)).alias("_finding")
+    rows = VectorAssembler(**_assembler).transform(with_features(findings.select(whole, "candidate", "before", "after"), words))
+    chance = vector_to_array("probability")[1]
+    return model.transform(rows).select(
+        *(F.col(f"_finding.`{c}`").alias(c) for c in findings.columns if c not in ("probability", "is_secret")),
+        chance.alias("probability"), (chance >= threshold).alias("is_secret"))
