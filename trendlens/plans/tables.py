@@ -50,7 +50,8 @@ def write_partitioned_snapshots(prepared: DataFrame, path: str) -> DataFrame:
     without a trending date go to the default (null) partition.
     """
     spark = prepared.sparkSession
-    rows = prepared.select(*PREPARED_COLUMNS)
+    # Without this, every task would write a file per country and day; large days are still split.
+    rows = prepared.select(*PREPARED_COLUMNS).hint("rebalance", F.col("country"), F.col("trending_date"))
     (rows.write.mode(save_mode(spark, path)).option("partitionOverwriteMode", "dynamic")
      .partitionBy("country", "trending_date").parquet(path))
     mark_written(spark, path)
