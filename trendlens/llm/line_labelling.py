@@ -123,8 +123,8 @@ def _joined(documents: list[tuple[np.ndarray, int]]) -> list[tuple[np.ndarray, n
     whole = [(x[:TRAINING_LINES], np.full(min(len(x), TRAINING_LINES), y)) for x, y in documents]
     good, bad = ([x[:half] for x, y in documents if y == kind] for kind in (0, 1))
     pairs = []
-    for i in range(max(len(good), len(bad))):
-        parts = [(good[i % len(good)], 0), (bad[i % len(bad)], 1)][::1 if i % 2 else -1]
+    for i, (content, junk) in enumerate(zip(good, bad)):
+        parts = [(content, 0), (junk, 1)][::1 if i % 2 else -1]
         pairs.append((np.concatenate([x for x, _ in parts]), np.concatenate([np.full(len(x), y) for x, y in parts])))
     return whole + pairs
 
