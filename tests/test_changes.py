@@ -127,12 +127,13 @@ def test_results_are_stored_once_per_state_of_the_input(spark, tmp_path):
 
 def test_a_failed_job_leaves_the_previous_result_current(spark):
     path = new_folder(spark, "test-result")
-    assert current_result(spark, "test-result", "here") is None
+    here = path  # a name that no earlier run has used
+    assert current_result(spark, "test-result", here) is None
     spark.range(3).write.parquet(path)
-    record_result(spark, "test-result", "here", path)
+    record_result(spark, "test-result", here, path)
     with pytest.raises(Exception):
         stored_once(spark, "test-result", ["/no/such/folder"], lambda: spark.range(1))
-    assert current_result(spark, "test-result", "here") == path
+    assert current_result(spark, "test-result", here) == path
 
 
 def test_change_feed_leads_to_the_table_of_every_load_date(spark, odd_loads):

@@ -2,7 +2,8 @@
 
 Each job takes (spark, data_dir) where data_dir holds the raw Parquet
 tables. The video table and the split export records take a shuffle of all
-rows, so they are stored and used again while the input files stay the same.
+rows, so an application stores them and uses them again while the input files
+stay the same.
 Other derived inputs (the category lookup, prepared snapshots, the daily
 snapshots) are built lazily, so Catalyst sees the whole plan and prunes
 columns down to the scan.
@@ -46,14 +47,14 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The video table, which most analyses read; it is prepared once for the same input files."""
+    """The video table, which most analyses read; it is prepared once per application for the same input files."""
     files = [tables.table_path(data_dir, name) for name in ("trending_snapshots", "category_docs")]
-    return stored_once(spark, "videos-1", files, lambda: build_video_table(prepared(spark, data_dir)))
+    return stored_once(spark, "videos", files, lambda: build_video_table(prepared(spark, data_dir)))
 
 
 def split_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export lines as CSV records, split once for the same input files."""
-    return stored_once(spark, "split-exports-1", [tables.table_path(data_dir, "export_lines")],
+    """The export lines as CSV records, split once per application for the same input files."""
+    return stored_once(spark, "split-exports", [tables.table_path(data_dir, "export_lines")],
                        lambda: split_records(lines(spark, data_dir)))
 
 

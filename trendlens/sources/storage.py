@@ -114,11 +114,12 @@ def input_state(spark: SparkSession, *paths: str) -> str:
 
 
 def stored_once(spark: SparkSession, name: str, paths: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-    """What `build` makes of the files under `paths`, computed only if no run has stored it for the same files.
+    """What `build` makes of the files under `paths`, computed once per application for the same files.
 
-    `name` must change when `build` does. A result that was cleared away is computed again.
+    Other applications may run other versions of `build`, so their results are
+    not used. A result that was cleared away is computed again.
     """
-    state = input_state(spark, *paths)
+    state = f"{run_id(spark)}-{input_state(spark, *paths)}"
     known = current_result(spark, name, state)
     if known:
         try:
