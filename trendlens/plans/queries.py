@@ -16,13 +16,17 @@ from trendlens.operators import approx as AP
 from trendlens.operators import categories as C
 from trendlens.operators import daily as D
 from trendlens.operators import exports as X
+from trendlens.operators import forecasting as FC
 from trendlens.operators import insights as N
 from trendlens.operators import latest as L
 from trendlens.operators import models as M
 from trendlens.operators import prepare as P
 from trendlens.operators import terms as T
 from trendlens.operators.graph import country_lead_rank as lead_rank
+from trendlens.operators.related import related_videos as most_related
+from trendlens.operators.repair import repair_snapshots as repaired_rows
 from trendlens.operators.similarity import near_duplicate_titles as similar_titles
+from trendlens.plans import history as H
 from trendlens.plans import inputs as I
 from trendlens.plans import sql_parts as SQ
 from trendlens.plans import tables as TB
@@ -888,3 +892,80 @@ def category_publish_hour_profile(spark: SparkSession, data_dir: str) -> DataFra
 CATEGORY_PUBLISH_HOUR_PROFILE_SQL = SQ.with_ctes(SQ.VIDEOS, """
 SELECT category, publish_hour, n_videos, n_videos / sum(n_videos) OVER (PARTITION BY category) AS share
 FROM (SELECT category, publish_hour, count(*) AS n_videos FROM videos GROUP BY category, publish_hour)""")
+
+
+# Repairs, the report over time, forecasts and suggestions.
+
+def repair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with wrong days and missing texts repaired, written as a table that preparation can read."""
+    return _write(spark, data_dir, "repaired_snapshots", repaired_rows(I.raw(spark, data_dir), I.lookup(spark, data_dir)))
+
+
+_FILLED = ["title", "channel_title", "category_id", "publish_time", "tags", "thumbnail_link"]
+_REPAIRED = ["trending_date", "title", "channel_title", "category_id", "publish_time", "tags", "thumbnail_link"]
+
+REPAIR_SNAPSHOTS_SQL = SQ.with_ctes(SQ.LOOKUP, """,
+known AS (SELECT DISTINCT country, category_id AS id FROM lookup WHERE category IS NOT NULL),
+present AS (
+  SELECT r.* REPLACE (k.id AS category_id), r.category_id AS old_id
+  FROM trending_snapshots r LEFT JOIN known k ON k.country = r.country AND k.id = trim(r.category_id, ' ')),
+latest AS (
+  SELECT country, video_id, """ + ", ".join(
+    f"first({c} ORDER BY ingest_ts DESC, {c}) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _FILLED) + """
+  FROM present GROUP BY ALL),
+filled AS (
+  SELECT p.* REPLACE (
+    CASE WHEN regexp_full_match(source_file, '[A-Z]{2}/20[0-9]{2}-[0-9]{2}-[0-9]{2}(\\.resend)?\\.csv')
+           AND try_cast(substr(source_file, 4, 10) AS DATE) IS NOT NULL
+         THEN strftime(try_cast(substr(source_file, 4, 10) AS DATE), '%y.%d.%m') ELSE trending_date END AS trending_date,
+    """ + ", ".join(f"coalesce(p.{c}, l.{c}{', trim(old_id, chr(32))' if c == 'category_id' else ''}) AS {c}"
+                    for c in _FILLED) + """),
+    p.trending_date AS old_trending_date, """ + ", ".join(f"p.{c} AS old_{c}" for c in _FILLED if c != "category_id") + """,
+    p.old_id AS old_category_id
+  FROM present p LEFT JOIN latest l ON l.country = p.country AND l.video_id = p.video_id)
+SELECT video_id, country, trending_date, title, channel_title, category_id, publish_time, tags, views, likes, dislikes,
+       comment_count, thumbnail_link, comments_disabled, ratings_disabled, video_error_or_removed, description,
+       source_file, ingest_ts,
+       list_filter([""" + ", ".join(f"CASE WHEN {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in _REPAIRED) + """],
+                   lambda c: c IS NOT NULL) AS repaired
+FROM filled""")
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six answers as they stood at the end of each month of loading, written as a table."""
+    return _write(spark, data_dir, "report_history",
+                  H.report_history(I.raw(spark, data_dir), I.lookup(spark, data_dir), I.stops(spark, data_dir)))
+
+
+def trend_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known when each video first trended in a country and how long it trended, written as a table."""
+    return _write(spark, data_dir, "trend_training_table", FC.trend_training_table(I.prepared(spark, data_dir)))
+
+
+TREND_TRAINING_TABLE_SQL = SQ.with_ctes(SQ.PREPARED, """,
+days AS (
+  SELECT * FROM prepared WHERE trending_date IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY country, video_id, trending_date
+    ORDER BY views DESC NULLS LAST, publish_time DESC NULLS LAST, channel_title, category, likes_ratio NULLS LAST) = 1),
+firsts AS (SELECT * FROM days QUALIFY row_number() OVER (PARTITION BY country, video_id ORDER BY trending_date) = 1)
+SELECT f.country, f.video_id, f.trending_date AS first_date, f.channel_title, f.category, f.views, f.likes_ratio,
+       (SELECT count(*) FROM firsts o WHERE o.video_id = f.video_id AND o.trending_date < f.trending_date) AS countries_before,
+       (SELECT count(*) FROM firsts o WHERE o.country = f.country AND o.channel_title = f.channel_title
+          AND o.trending_date < f.trending_date) AS channel_videos,
+       (SELECT avg(o.views) FROM firsts o WHERE o.country = f.country AND o.channel_title = f.channel_title
+          AND o.trending_date < f.trending_date) AS channel_mean_views,
+       (SELECT avg(o.views) FROM firsts o WHERE o.country = f.country AND o.category = f.category
+          AND o.trending_date < f.trending_date) AS category_mean_views,
+       (SELECT count(*) FROM days d WHERE d.country = f.country AND d.video_id = f.video_id) AS n_days,
+       (SELECT max(trending_date) FROM days d WHERE d.country = f.country AND d.video_id = f.video_id)
+         < (SELECT max(trending_date) FROM days d WHERE d.country = f.country) AS ended
+FROM firsts f""")
+
+
+def trending_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.trending_time_effects(I.videos(spark, data_dir), D.video_trending_lifecycle(I.daily(spark, data_dir)))
+
+
+def related_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return most_related(I.videos(spark, data_dir), I.stops(spark, data_dir))
