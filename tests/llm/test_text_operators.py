@@ -211,11 +211,11 @@ def test_unusual_text_is_rejected(spark, good_text):
     assert all(r.kept for r in ngram_quality.classify_quality(docs, trusted.limit(0)).collect())
 
 
-def test_scores_add_up_over_shards(spark, good_text, monkeypatch):
+def test_perplexity_does_not_depend_on_how_many_ngrams_are_shared(spark, good_text, monkeypatch):
     docs, labels, _ = labelled_docs(spark, good_text, 30)
     trusted = labels.where("quality = 1")
     whole = {r.doc_id: r.perplexity for r in ngram_quality.classify_quality(docs, trusted).collect()}
-    monkeypatch.setattr(ngram_quality, "SHARD_ROWS", 1500)
+    monkeypatch.setattr(ngram_quality, "SHARED_NGRAMS", 300)
     cut = {r.doc_id: r.perplexity for r in ngram_quality.classify_quality(docs, trusted).collect()}
     assert cut == pytest.approx(whole)
 

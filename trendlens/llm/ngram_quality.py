@@ -8,9 +8,13 @@ anything is shuffled, so a frequent n-gram costs one row per task. Orders
 are built by grouping on the shorter n-gram, and probabilities by joining
 n-grams with their contexts and suffixes, each spread over the cluster by
 n-gram. The result has one log probability for every n-gram that occurs in
-the documents to be judged. To score them it is cut into shards of at most
-SHARD_ROWS rows; each shard is joined to the n-grams of every document where
-the text lies, and a document's partial sums are added up.
+the documents to be judged.
+
+Documents are read once to be scored. Their n-grams are joined with the log
+probabilities in two ways, by how frequent an n-gram is. The most frequent
+ones, SHARED_NGRAMS at most, make up nearly all of any text; they are
+broadcast and added up where the text lies. Each occurrence of the others is
+a row that is joined by n-gram on the executors.
 
 A document is kept if its perplexity lies between two quantiles of the
 trusted documents of its language.
@@ -23,14 +27,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.batches import store_from_texts
 from trendlens.sources.storage import store_table
 
 ORDER = 5
-SHARD_ROWS = 2_000_000
+SHARED_NGRAMS = 500_000
 # Perplexity is noisy in short texts: they count as if this many characters of
 # typical text of their language followed.
 TYPICAL_CHARS = 200
@@ -140,7 +144,7 @@ def _discounts(grams: DataFrame) -> tuple[float, float, float]:
 
 
 def log_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """(ngram, logp) for each n-gram of `counts`, by a model of the trusted ones among them.
+    """(ngram, n, logp) for each n-gram of `counts`, by a model of the trusted ones among them.
 
     The probability is that of the n-gram's last character after the others.
     Shorter n-grams count once for each character that they follow.
@@ -148,7 +152,7 @@ def log_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
     prefix = F.expr("left(ngram, length(ngram) - 1)")
     suffix = F.expr("substring(ngram, 2)")
     known = {order: counts.where("n_trusted > 0").select("ngram", F.col("n_trusted").alias("n"))}
-    asked = {order: counts.select("ngram")}
+    asked = {order: counts.select("ngram", F.col("n").alias("n_all"))}
     for size in range(order - 1, 0, -1):
         # Both in one pass: every suffix that is needed, and in how many trusted contexts it occurs.
         longer = asked[size + 1].join(known[size + 1], "ngram", "left")
@@ -166,13 +170,13 @@ def log_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
         seen = F.coalesce((F.col("n") - discount) / F.col("total"), F.lit(0.0))
         rest = F.coalesce(F.col("kept_back") / F.col("total"), F.lit(1.0))
         if lower is None:
-            p = p.select("ngram", (seen + rest / kinds).alias("p"))
+            p = p.select(*asked[size].columns, (seen + rest / kinds).alias("p"))
         else:
             below = lower.select(F.col("ngram").alias("suffix"), F.col("p").alias("below"))
             p = p.withColumn("suffix", suffix).join(below, "suffix").select(
-                "ngram", (seen + rest * F.col("below")).alias("p"))
+                *asked[size].columns, (seen + rest * F.col("below")).alias("p"))
         lower = store_table(p, f"ngram-probabilities-{size}")
-    return lower.select("ngram", F.ln("p").alias("logp"))
+    return lower.select("ngram", F.col("n_all").alias("n"), F.ln("p").alias("logp"))
 
 
 def _keyed(order: int):
@@ -187,48 +191,66 @@ def _keyed(order: int):
     return run
 
 
+def _frequent(logps: DataFrame) -> Column:
+    """Which n-grams are the most frequent: those found 2 ** k times or more, for the least k that gives few enough."""
+    sizes = logps.groupBy(F.floor(F.log2("n")).alias("k")).agg(F.count(F.lit(1)).alias("n")).collect()
+    least, total = 64, 0
+    for k, n in sorted(((r["k"], r["n"]) for r in sizes), reverse=True):
+        total += n
+        if total > SHARED_NGRAMS:
+            break
+        least = k
+    return F.floor(F.log2("n")) >= least
+
+
 def document_scores(docs: DataFrame, logps: DataFrame, id_cols: list[str], text_col: str = "text",
                     order: int = ORDER) -> DataFrame:
     """(id columns, logp, n_chars): each document's log probability and how many characters it is of."""
-    spark = docs.sparkSession
-    shards = max(1, -(-logps.count() // (SHARD_ROWS // 2)))
-    partial = None
-    for shard in range(shards):
-        # n-grams are spread by hash over shards of about half of SHARD_ROWS rows.
-        table = logps.where(F.pmod(F.xxhash64("ngram"), F.lit(shards)) == shard).mapInArrow(
-            _keyed(order), "key bigint, logp double").toArrow()
-        keys = table["key"].to_numpy().view(np.uint64)
-        by_key = np.argsort(keys)
-        shared = spark.sparkContext.broadcast((keys[by_key], table["logp"].to_numpy()[by_key]))
-        part = _partial_scores(docs, shared, id_cols, text_col, order, count_chars=shard == 0)
-        partial = part if partial is None else partial.unionByName(part)
-    if shards == 1:
-        return partial
-    return partial.groupBy(*id_cols).agg(F.sum("logp").alias("logp"), F.sum("n_chars").alias("n_chars"))
-
-
-def _partial_scores(docs, shared, id_cols, text_col, order, count_chars) -> DataFrame:
+    frequent = _frequent(logps)
+    table = logps.where(frequent).select("ngram", "logp").mapInArrow(_keyed(order), "key bigint, logp double").toArrow()
+    keys = table["key"].to_numpy().view(np.uint64)
+    by_key = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast((keys[by_key], table["logp"].to_numpy()[by_key]))
+    found = store_from_texts(_frequent_scores(docs, shared, id_cols, text_col, order), "frequent-ngram-scores")
+
+    rare = logps.where(~frequent).select("ngram", "logp").mapInArrow(_keyed(order), "key bigint, rare_logp double")
+    others = found.select("row", F.explode("rare").alias("key")).join(rare, "key").groupBy("row").agg(
+        F.sum("rare_logp").alias("rare_logp"))
+    return found.join(others, "row", "left").select(
+        *id_cols, (F.col("logp") + F.coalesce("rare_logp", F.lit(0.0))).alias("logp"), "n_chars")
+
+
+def _frequent_scores(docs, shared, id_cols, text_col, order) -> DataFrame:
+    """(row, id columns, logp, n_chars, rare): the score by the shared n-grams, and the keys of all other n-grams."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, logps = shared.value
         for batch in _in_parts(batches):
-            texts = [t or "" for t in batch.column(len(id_cols)).to_pylist()]
-            total, chars = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int64)
+            texts = [t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]
+            total, chars, n_rare = np.zeros(len(texts)), np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+            others = [np.zeros(0, np.uint64)]
             for first, sizes, _, found in _blocks(texts, order):
                 kind, kinds = pd.factorize(found)
-                # Keys that are not in this shard, or lie between texts, add nothing.
                 at = np.minimum(np.searchsorted(keys, kinds), max(len(keys) - 1, 0))
-                value = np.where(keys[at] == kinds, logps[at], 0.0) if len(keys) else np.zeros(len(kinds))
-                sums = np.r_[0.0, np.cumsum(np.where(_own(sizes, len(found), order), value[kind], 0.0))]
-                starts = _text_starts(sizes, order)
-                total[first:first + len(sizes)] = sums[starts + sizes] - sums[starts]
-                chars[first:first + len(sizes)] = sizes
+                known = keys[at] == kinds if len(keys) else np.zeros(len(kinds), dtype=bool)
+                value = np.where(known, logps[at], 0.0) if len(keys) else np.zeros(len(kinds))
+                own = _own(sizes, len(found), order)
+                rare = own & ~known[kind]
+                sums, rares = np.r_[0.0, np.cumsum(np.where(own, value[kind], 0.0))], np.r_[0, np.cumsum(rare)]
+                starts, block = _text_starts(sizes, order), slice(first, first + len(sizes))
+                total[block] = sums[starts + sizes] - sums[starts]
+                n_rare[block] = rares[starts + sizes] - rares[starts]
+                chars[block] = sizes
+                others.append(found[rare])
+            ends = pa.array(np.r_[0, np.cumsum(n_rare)].astype(np.int32))
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(others).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(len(id_cols))), pa.array(total),
-                 pa.array(chars if count_chars else np.zeros_like(chars))], [*id_cols, "logp", "n_chars"])
+                [*batch.columns[:-1], pa.array(total), pa.array(chars), lists], ["row", *id_cols, "logp", "n_chars", "rare"])
 
-    rows = docs.select(*id_cols, text_col)
+    # Several documents may share an id.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), *id_cols, text_col)
     kinds = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in id_cols)
-    return rows.mapInArrow(run, f"{kinds}, logp double, n_chars bigint")
+    return rows.mapInArrow(run, f"row bigint, {kinds}, logp double, n_chars bigint, rare array<bigint>")
 
 
 def _may_be_in(ids: DataFrame):
@@ -276,7 +298,7 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER
                            *(F.lit(None).cast("double").alias(c) for c in ("perplexity", "low", "high")),
                            F.lit(True).alias("kept"))
     logps = log_probabilities(counts, order)
-    scored = store_from_texts(document_scores(rows, logps, ["doc_id", "lang"], order=order), "document-scores")
+    scored = store_table(document_scores(rows, logps, ["doc_id", "lang"], order=order), "document-scores")
 
     good = scored.join(trusted, F.col("doc_id") == F.col("_trusted_id"), "left_semi").where("n_chars > 0")
     typical = good.groupBy("lang").agg((F.sum("logp") / F.sum("n_chars")).alias("typical"))
