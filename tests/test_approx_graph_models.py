@@ -260,5 +260,10 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 1024**2, total_cores=8)
     big = cluster_settings(100 * 1024**4, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    medium = cluster_settings(4 * 1024**4, total_cores=1000)
+    assert int(medium["spark.sql.shuffle.partitions"]) == 4 * 1024**4 // (256 * 1024**2)
+    # Beyond 30,000 partitions they grow in size instead of number.
+    assert int(big["spark.sql.shuffle.partitions"]) == 30_000
+    counted = cluster_settings(100 * 1024**4, total_cores=8000, shuffled_bytes=5 * 1024**4)
+    assert int(counted["spark.sql.shuffle.partitions"]) == 5 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import title_words
+from trendlens.sources.storage import store_table
 
 BANDS = 12
 ROWS = 5
@@ -43,8 +44,9 @@ def near_duplicate_titles(videos: DataFrame, threshold: float = 0.8, min_words:
     worded = videos.select("video_id", F.array_sort(title_words("title")).alias("words")).where(
         F.size("words") >= min_words
     )
-    keyed = worded.withColumn("set_key", F.sha2(F.array_join("words", "\u0001"), 256))
-    sets = keyed.groupBy("set_key").agg(F.first("words").alias("words"))
+    # Both are read several times below.
+    keyed = store_table(worded.withColumn("set_key", F.sha2(F.array_join("words", "\u0001"), 256)), "title-words")
+    sets = store_table(keyed.groupBy("set_key").agg(F.first("words").alias("words")), "title-word-sets")
     signed = sets.select("set_key", "words", _signature(F.col("words"), bands * rows).alias("sig"))
     banded = signed.select(
         "set_key",
