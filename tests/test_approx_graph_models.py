@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
 import pytest
 import regex
@@ -139,6 +140,19 @@ def test_near_duplicates_recall(spark, data_root):
         assert len(set(got) & set(want)) >= 0.95 * len(want)
 
 
+def test_near_duplicates_miss_no_pair(spark):
+    # Made-up titles of nine words out of few, each with a copy in which one word is another.
+    draw = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(80)]
+    rows = []
+    for i in range(700):
+        words = draw.sample(vocabulary, 10)
+        rows += [(f"a{i}", " ".join(words[:9])), (f"b{i}", " ".join(words[1:]))]
+    videos = spark.createDataFrame(rows, "video_id string, title string")
+    got = [(r.video_a, r.video_b) for r in near_duplicate_titles(videos).collect()]
+    assert len(got) == len(set(got)) and set(got) == set(_brute_pairs(rows))
+
+
 def _plain_pagerank(nodes, edges, d=0.85, rounds=2000):
     n = len(nodes)
     out = {v: 0.0 for v in nodes}
