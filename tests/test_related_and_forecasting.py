@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -18,6 +19,7 @@ from trendlens.operators.related import related_videos
 from trendlens.operators.repair import repair_snapshots
 from trendlens.plans.history import report_history
 from trendlens.plans.tables import answers_in_one_table
+from trendlens.sources.storage import shared_dir
 from trendlens.sources.tables import RAW_COLUMNS
 
 LOOKUP = [("US", "10", "Music"), ("US", "1", "Film"), ("US", "99", None), ("CA", "10", "Music")]
@@ -71,6 +73,20 @@ def test_related_videos_are_those_of_all_pairs(spark):
     assert [got["copy00"][r][1] for r in range(1, 11)] == [f"copy{i:02}" for i in range(1, 11)]
 
 
+def _stored_bytes(folder: str) -> int:
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+
+def test_related_videos_store_each_word_of_a_video_a_few_times(spark):
+    draw = random.Random(11)
+    vocabulary = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(500)]
+    videos = spark.createDataFrame([(f"v{i}", "|".join(draw.sample(vocabulary, 30))) for i in range(1000)], "video_id string, tags string")
+    folder = shared_dir(spark).removeprefix("file:")
+    before = _stored_bytes(folder)
+    related_videos(videos, spark.createDataFrame([("the",)], "term string"))
+    assert _stored_bytes(folder) - before < 1000 * 30 * 40
+
+
 def test_related_videos_of_no_videos(spark):
     none = spark.createDataFrame([], "video_id string, tags string")
     assert related_videos(none, spark.createDataFrame([("the",)], "term string")).collect() == []
