@@ -96,6 +96,24 @@ def test_streams_keep_rows_a_microsecond_apart_and_withdraw_old_words(spark, odd
         assert ok, message
 
 
+def test_a_later_batch_is_compared_in_one_pass(spark, odd_loads):
+    """Finding the load days to compare with must not work out the other columns once more."""
+    raw, _, _ = odd_loads
+    batch = S.unstored_rows(raw, None).localCheckpoint().select(*S.RAW_COLUMNS)
+    stored = S.unstored_rows(batch.where("views < '5'"), None).localCheckpoint()
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        seen.add(1)
+        return title
+
+    got = S.unstored_rows(batch.withColumn("title", counted("title")), stored).select(*S.RAW_COLUMNS).collect()
+    assert seen.value == batch.count()
+    ok, message = same_rows(got, batch.exceptAll(stored.select(*S.RAW_COLUMNS)).collect())
+    assert ok, message
+
+
 def test_load_hours_do_not_depend_on_the_session_time_zone(spark, tmp_path):
     """02:30 on 11 March 2018 does not exist in New York."""
     zone = spark.conf.get("spark.sql.session.timeZone")

@@ -16,11 +16,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.latest import VIDEO_COLUMNS, add_publish_parts, latest_per_key
-from trendlens.operators.prepare import PREPARED_COLUMNS, prepare_snapshots
+from trendlens.operators.prepare import PREPARED_COLUMNS, dedupe_snapshots, prepare_snapshots
 from trendlens.operators.terms import term_frequencies, video_terms
 from trendlens.sources.changes import ChangeStore
 from trendlens.sources.storage import store_table
@@ -99,6 +99,28 @@ def maintain_video_table(stream: DataFrame, lookup: DataFrame, stop_terms: DataF
     return videos, _sums(["term"], "n")(terms).where("n != 0")
 
 
+def _load_day() -> Column:
+    return F.coalesce(F.unix_date(F.to_date("ingest_ts")), F.lit(-1)).alias("_day")
+
+
+def _keyed(df: DataFrame) -> DataFrame:
+    """Adds `_day`, the number of the load day, and `_row`, a hash of all columns."""
+    # As text, the load time keeps its microseconds.
+    row = F.struct(*(F.col(c).cast("string").alias(c) for c in RAW_COLUMNS))
+    return df.withColumns({"_day": _load_day(), "_row": F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)})
+
+
+def unstored_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The distinct rows of `batch` that are not in `stored`, with `_day` and `_row`."""
+    if stored is None:
+        # With nothing to join by the hash, copies are found by the columns themselves, which needs no sort.
+        return _keyed(dedupe_snapshots(batch))
+    # Load times alone give the days, so the rows are hashed and compared only once.
+    days = [r["_day"] for r in batch.select(_load_day()).distinct().collect()]  # one row per calendar day
+    new = _keyed(batch.select(*RAW_COLUMNS)).dropDuplicates(["_row"])
+    return new.join(stored.where(F.col("_day").isin(days)).select("_row"), "_row", "left_anti")
+
+
 def dedupe_stream(stream: DataFrame, store: str) -> DataFrame:
     """Stores each distinct raw row once, however late a copy comes.
 
@@ -108,21 +130,7 @@ def dedupe_stream(stream: DataFrame, store: str) -> DataFrame:
     """
     spark = stream.sparkSession
     kept = ChangeStore(spark, os.path.join(store, "tables"), {"raw": lambda df: df}, {"raw": "_day"})
-
-    def keyed(df: DataFrame) -> DataFrame:
-        # As text, the load time keeps its microseconds.
-        row = F.struct(*(F.col(c).cast("string").alias(c) for c in RAW_COLUMNS))
-        day = F.coalesce(F.unix_date(F.to_date("ingest_ts")), F.lit(-1))
-        return df.withColumns({"_day": day, "_row": F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)})
-
-    def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        new, stored = keyed(batch.select(*RAW_COLUMNS)).dropDuplicates(["_row"]), kept.read("raw")
-        if stored is None:
-            return {"raw": new}
-        days = [r["_day"] for r in new.select("_day").distinct().collect()]  # one row per calendar day
-        return {"raw": new.join(stored.where(F.col("_day").isin(days)).select("_row"), "_row", "left_anti")}
-
-    _run(stream, kept, changes, store)
+    _run(stream, kept, lambda batch: {"raw": unstored_rows(batch, kept.read("raw"))}, store)
     stored = kept.read("raw")
     return spark.createDataFrame([], RAW_SCHEMA) if stored is None else stored.select(*RAW_COLUMNS)
 
