@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendlens.operators import exports as X
@@ -77,6 +78,28 @@ def test_factors_take_each_video_once_per_word(spark):
         ("publish_hour", "7", 2, 10.0, 0.3, 3.0), ("tag_term", "cats", 2, 15.0, 0.5, 2.0)]
 
 
+def test_factors_join_days_to_videos_in_one_pass(spark):
+    """Means and medians both need the joined rows; working them out for each would repeat all that `days` takes."""
+    videos = spark.createDataFrame([(None, 7, "Music", "cats", 10, 0.5), ("b", 7, "Music", "cats dogs", 20, 0.1), ("b", 7, "Music", "cats dogs", 20, 0.1)],
+                                   "video_id string, publish_hour int, category string, tags string, views bigint, likes_ratio double")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(n):
+        seen.add(1)
+        return n
+
+    days = spark.createDataFrame([("a", 3), ("b", 1)], "video_id string, n bigint").select("video_id", counted("n").alias("n_trending_days"))
+    found = N.success_factors(videos, days, spark.createDataFrame([("the",)], "term string"))
+    made = seen.value
+    # A word counts once for equal rows of a video; without an id there are no days.
+    assert _rows(found, "factor", "level") == [
+        ("all", "all", 3, 20.0, pytest.approx(0.7 / 3), 1.0), ("category", "Music", 3, 20.0, pytest.approx(0.7 / 3), 1.0),
+        ("publish_hour", "7", 3, 20.0, pytest.approx(0.7 / 3), 1.0), ("tag_term", "cats", 2, 15.0, 0.3, 1.0),
+        ("tag_term", "dogs", 1, 20.0, 0.1, 1.0)]
+    assert seen.value == made > 0
+
+
 def test_answers_from_files_do_not_depend_on_column_order(spark):
     values = {"a": ["a", "18.01.01", "A, b", "ch", "10", "2018-01-01T07:00:00.000Z", "cats", "100", "10", "1", "5", "link"],
               "b": ["b", "18.01.01", "B", "ch", "10", "2018-01-01T08:00:00.000Z", "cats", "200", "40", "2", "6", "link"]}

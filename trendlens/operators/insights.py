success_factors: work out the rows behind means and medians once

Symptom: 0.11 GB of snapshots made 248 MB of shuffles.
Evidence: Means and medians each rebuilt their rows from scratch. So the daily snapshots behind the days on the list were shuffled twice, 87 MB each time, and the words of all tags were made twice.
Fix: The rows by publish hour, category and tag word are stored once, and both passes read them.
Effect: at 1 GB of input CPU 653 -> 530 s, shuffle 2.76 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 449 -> 415 MB; at 6 GB of input CPU 2228 -> 1615 s, shuffle 16.61 -> 9.93 GB, spill 0.08 -> 0.04 GB, read 4.69 -> 3.36 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1476 -> 1258 MB; with hot keys, at 1 GB of input CPU 643 -> 483 s, shuffle 2.35 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.54 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 392 -> 415 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendlens.operators.latest import latest_per_key
 from trendlens.operators.ordering import exact_medians
 from trendlens.operators.terms import video_terms
+from trendlens.sources.storage import store_table
 
 DESCRIBED_BY = ["title", "channel_title", "category", "tags"]
 _DELIVERY = r"\A[A-Z]{2}/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:\.resend)?\.csv\z"
@@ -70,8 +71,9 @@ def success_factors(videos: DataFrame, lifecycle: DataFrame, stop_terms: DataFra
     levels = F.inline(F.array(*(F.struct(F.lit(name).alias("factor"), level.alias("level")) for name, level in (
         ("publish_hour", F.col("publish_hour").cast("string")), ("category", F.col("category")), ("all", F.lit("all"))))))
     words = video_terms(measured, ["video_id", *measures], stop_terms).distinct()
-    rows = measured.select(levels, *measures).where("level is not null").unionByName(
-        words.select(F.lit("tag_term").alias("factor"), F.col("term").alias("level"), *measures))
+    # Means and medians are taken in separate passes; stored, the rows are made from videos and days only once.
+    rows = store_table(measured.select(levels, *measures).where("level is not null").unionByName(
+        words.select(F.lit("tag_term").alias("factor"), F.col("term").alias("level"), *measures)), "factor-levels")
     keys = ["factor", "level"]
     means = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_videos"), F.avg("likes_ratio").alias("mean_likes_ratio"),
                                     F.avg("n_trending_days").alias("mean_trending_days"))
